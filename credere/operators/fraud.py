@@ -52,12 +52,20 @@ def rolling_anomalies(
     cents = (F.col("amount") * 100).cast(_WHOLE)
 
     def compute(df: DataFrame, part: list[Column], order: list[Column]) -> DataFrame:
-        w = Window.partitionBy(*part).orderBy(*order).rowsBetween(-preceding, 0)
+        # Frame sums as differences of running sums: O(1) work per row instead of re-adding 31 rows.
+        running = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        ordered = Window.partitionBy(*part).orderBy(*order)
         df = df.withColumn("__x", cents)
         df = df.withColumns({
-            "__n": F.count("__x").over(w).cast(_WHOLE),
-            "__s": F.sum("__x").over(w).cast(_WHOLE),
-            "__q": F.sum(F.col("__x") * F.col("__x")).over(w).cast(_WHOLE),
+            "__cn": F.count("__x").over(running).cast(_WHOLE),
+            "__cs": F.coalesce(F.sum("__x").over(running), F.lit(0)).cast(_WHOLE),
+            "__cq": F.coalesce(F.sum(F.col("__x") * F.col("__x")).over(running), F.lit(0)).cast(_WHOLE),
+        })
+        back = preceding + 1
+        df = df.withColumns({
+            "__n": (F.col("__cn") - F.lag("__cn", back, 0).over(ordered)).cast(_WHOLE),
+            "__s": (F.col("__cs") - F.lag("__cs", back, 0).over(ordered)).cast(_WHOLE),
+            "__q": (F.col("__cq") - F.lag("__cq", back, 0).over(ordered)).cast(_WHOLE),
         })
         n, s, q, x = F.col("__n"), F.col("__s"), F.col("__q"), F.col("__x")
         v = (n * q - s * s).cast(_WHOLE)
@@ -68,7 +76,7 @@ def rolling_anomalies(
             "rolling_avg": ratio_half_up(s, n * 100, 6, 18),
             "rolling_stddev": sd,
             "anomaly_flag": F.when(flag, 1).otherwise(0),
-        }).drop("__x", "__n", "__s", "__q")
+        }).drop("__x", "__n", "__s", "__q", "__cn", "__cs", "__cq")
 
     prepare = (lambda d: d) if already_distinct else dedupe_transactions
     return skewed_ordered_window(

@@ -31,13 +31,21 @@ def spend_by_category_month(transactions: DataFrame) -> DataFrame:
     """Per (month, normalised category): rows, spend, refunds and distinct accounts."""
     rows = dedupe_transactions(transactions)
     amount = F.col("amount")
-    return rows.groupBy(
-        F.trunc("transaction_date", "month").alias("month"), category_key(F.col("merchant_category")).alias("category")
+    # Group per account first, so distinct accounts are counted without a second distinct pass.
+    per_account = rows.groupBy(
+        F.trunc("transaction_date", "month").alias("month"),
+        category_key(F.col("merchant_category")).alias("category"),
+        "account_id",
     ).agg(
         F.count(F.lit(1)).alias("transactions"),
-        _positive_sum(amount).alias("spend"),
-        _negative_sum(amount).alias("refunds"),
-        F.countDistinct("account_id").alias("accounts"),
+        F.sum(F.when(amount > 0, amount)).alias("__spend"),
+        F.sum(F.when(amount < 0, amount)).alias("__refunds"),
+    )
+    return per_account.groupBy("month", "category").agg(
+        F.sum("transactions").alias("transactions"),
+        F.coalesce(F.sum("__spend"), F.lit(0)).cast(SUM).alias("spend"),
+        F.coalesce(F.sum("__refunds"), F.lit(0)).cast(SUM).alias("refunds"),
+        F.count("account_id").alias("accounts"),
     )
 
 

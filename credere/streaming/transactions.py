@@ -32,12 +32,19 @@ FILES_PER_TRIGGER = 1
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The transaction table as a stream, file by file in arrival order."""
-    return (
-        spark.readStream.schema(CARD_TRANSACTIONS)
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(table_path(root, "card_transactions"))
-    )
+    """The transaction table as a stream, file by file in arrival order.
+
+    A table stored as a folder of files is watched as that folder; a table
+    stored as one file is watched through its parent folder, filtered to the
+    file's name.
+    """
+    path = table_path(root, "card_transactions")
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(CARD_TRANSACTIONS).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", jpath.getName()).parquet(str(jpath.getParent()))
 
 
 def _checkpoint(spark: SparkSession, name: str) -> str:
