@@ -55,7 +55,7 @@ def assert_same_rows(spark_df, root: str, sql: str, float_tol: float = 1e-6) ->
     assert spark_df.columns == cols, (spark_df.columns, cols)
     actual = [tuple(r) for r in spark_df.collect()]
     a, e = normalised(actual), normalised(expected)
-    assert len(a) == len(e), f"row counts differ: spark {len(a)} vs reference {len(e)}"
+    assert len(a) == len(e), f"row counts differ: spark {len(a)} vs SQL {len(e)}"
     for ra, re_ in zip(a, e):
         for va, ve in zip(ra, re_):
             if isinstance(va, tuple) and isinstance(ve, tuple) and va[:1] == ("f",) and ve[:1] == ("f",):
