@@ -37,7 +37,7 @@ def append(store: TableStore, name: str, new_rows: DataFrame, run: str) -> DataF
     """Append ``new_rows`` to table ``name``; returns the stored new rows."""
     added = f"{name}_added"
     store.write_segment(added, run, conform(new_rows, name))
-    stored_new = store.spark.read.schema(SCHEMAS[name]).parquet(f"{store.table_dir(added)}/segments/{run}")
+    stored_new = store.spark.read.schema(SCHEMAS[name]).parquet(store.segment_path(added, run))
     old = store.read(name, SCHEMAS[name]) if store.exists(name) else stored_new.limit(0)
     store.replace(name, old.unionByName(stored_new))
     return stored_new

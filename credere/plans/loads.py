@@ -319,8 +319,8 @@ def upsert_activity_batch(store: TableStore, batch: DataFrame, accounts: DataFra
     spark = batch.sparkSession
     fresh = FR.dedupe_transactions(batch.select(*TX_COLUMNS))
     store.write_segment("seen_transactions", segment, fresh)
-    fresh = spark.read.schema(CARD_TRANSACTIONS).parquet(f"{store.table_dir('seen_transactions')}/segments/{segment}")
-    earlier = [f"{store.table_dir('seen_transactions')}/segments/{a}" for a in applied]
+    fresh = spark.read.schema(CARD_TRANSACTIONS).parquet(store.segment_path("seen_transactions", segment))
+    earlier = [store.segment_path("seen_transactions", a) for a in applied]
     if earlier:
         seen = spark.read.schema(CARD_TRANSACTIONS).parquet(*earlier)
         fresh = fresh.alias("b").join(seen.alias("s"), _null_safe_all(fresh.alias("b"), seen.alias("s")), "left_anti")

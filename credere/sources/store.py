@@ -7,10 +7,10 @@ only once every task has committed. Readers take the newest version holding
 old or wholly new. Rerunning a job writes a fresh version with the same rows,
 so nothing doubles.
 
-``write_segment`` stores one named piece of an append-only table
-(``<root>/<name>/segments/<segment>``); writing the same segment name again
-replaces that piece, which makes reloading a batch idempotent. ``read_segments``
-reads every committed piece.
+``write_segment`` stores one named piece of an append-only table as a new
+folder ``<root>/<name>/segments/<segment>@v<time>``; writing the same segment
+name again supersedes the earlier copy (readers take the newest committed
+one), which makes reloading a batch idempotent. Nothing is deleted.
 
 Paths go through the Hadoop file system API, so the store works on any file
 system Spark can write to.
@@ -79,13 +79,29 @@ class TableStore:
 
     # ------------------------------------------------------------ append-only segments
     def write_segment(self, name: str, segment: str, df: DataFrame) -> str:
-        path = f"{self.table_dir(name)}/segments/{segment}"
-        df.write.mode("overwrite").parquet(path)
+        """Store ``df`` as segment ``segment`` of ``name``; a newer copy supersedes older ones."""
+        path = f"{self.table_dir(name)}/segments/{segment}@v{time.time_ns():020d}"
+        df.write.mode("errorifexists").parquet(path)
         return path
 
-    def segments(self, name: str) -> list[str]:
+    def _latest_segments(self, name: str) -> dict[str, str]:
         base = f"{self.table_dir(name)}/segments"
-        return [f"{base}/{s}" for s in self._children(base) if self._committed(f"{base}/{s}")]
+        latest: dict[str, str] = {}
+        for child in self._children(base):
+            segment = child.split("@", 1)[0]
+            path = f"{base}/{child}"
+            if self._committed(path):
+                latest[segment] = path
+        return latest
+
+    def segment_names(self, name: str) -> list[str]:
+        return sorted(self._latest_segments(name))
+
+    def segment_path(self, name: str, segment: str) -> str:
+        return self._latest_segments(name)[segment]
+
+    def segments(self, name: str) -> list[str]:
+        return [path for _, path in sorted(self._latest_segments(name).items())]
 
     def read_segments(self, name: str, schema) -> DataFrame:
         paths = self.segments(name)

@@ -134,7 +134,7 @@ def score_transactions(spark: SparkSession, root: str, store: TableStore, checkp
         store.write_segment("history", segment, FR.dedupe_transactions(batch.select(*TX_COLUMNS)))
         history = store.read_segments("history", history_schema)
         touched = spark.read.schema(history_schema).parquet(
-            f"{store.table_dir('history')}/segments/{segment}"
+            store.segment_path("history", segment)
         ).select("account_id").distinct()
         affected = history.join(touched, history["account_id"].eqNullSafe(touched["account_id"]), "left_semi")
         scored = FR.rolling_anomalies(affected).withColumn("epoch", F.lit(epoch).cast("long"))
