@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credere.llm import line_dedup, mixing, near_dedup, packing, quality
-from credere.llm.common import read
+from credere.llm import language_model, line_dedup, mixing, near_dedup, packing, quality, token_files, toxicity, vector_search
+from credere.llm.common import crc_bucket, read
+from credere.sources.tables import checkpoint_dir
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -37,3 +41,33 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Training sequences of bounded length, one row for each piece of a document."""
     return packing.pack_documents(read(spark, root, "documents"))
+
+
+def token_file_index(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids to a new folder in the shared checkpoint folder, and index it."""
+    path = f"{checkpoint_dir(spark)}/token-ids-{uuid4().hex[:12]}"
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(read(spark, root, "documents"), path, tokenizer)
+    return token_files.read_documents(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others."""
+    vectors = read(spark, root, "embeddings")
+    return vector_search.top_inner_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees the labels of a fifth of the ids."""
+    docs, labels = read(spark, root, "documents"), read(spark, root, "labels")
+    held_out = crc_bucket("doc_id", 5) == 0
+    weights = toxicity.fit_toxicity(docs, labels, ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a model that a seventh of the ids are held out from."""
+    held_out = crc_bucket("doc_id", 7) == 2
+    scored = language_model.score_texts(read(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), *scored.columns[2:])
