@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credere.llm import language_model, line_dedup, mixing, near_dedup, packing, quality, token_files, toxicity, vector_search
+from credere.llm import language_model, line_dedup, main_text, mixing, near_dedup, packing, quality, token_files, toxicity, vector_search
 from credere.llm.common import crc_bucket, read
 from credere.sources.tables import checkpoint_dir
 
@@ -71,3 +71,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = crc_bucket("doc_id", 7) == 2
     scored = language_model.score_texts(read(spark, root, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), *scored.columns[2:])
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    found = main_text.with_main_text(read(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
