@@ -2,7 +2,7 @@
 
 A token's probability is that of its class given the context, times that of the token
 within its class. The class part is a softmax over hashed features: the last token,
-the one before, the one before that, and the last two together. The part within the
+the one before it, and the two together. The part within the
 class is the token's smoothed frequency. Frequent tokens are classes of their own; the
 others are grouped by how they begin, so a word never seen before has a class too.
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from credere.llm.common import saved
 
 #: Frequent tokens with a class of their own, and classes for the rest.
-OWN_CLASSES, SHARED_CLASSES = 24, 40
+OWN_CLASSES, SHARED_CLASSES = 16, 32
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 FEATURE_BITS = 14
 #: Words whose counts go to every task.
@@ -41,7 +41,7 @@ RATE = 0.5
 
 END = b""
 _LOWER = bytes(i + 32 if 65 <= i < 91 else i for i in range(256))
-_ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
+_ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -107,21 +107,20 @@ def class_of(word: bytes) -> int:
 
 
 def contexts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each token: four context features and one that is always there."""
+    """For each feature the row of the weight table that it has at each token."""
     place = np.arange(len(hashes)) - np.repeat(starts, np.diff(np.append(starts, len(hashes))))
     own = hashes.astype(np.uint64)
-    back = [np.where(place >= k, np.roll(own, k), np.uint64(k)) for k in (1, 2, 3)]
-    rows = [back[0] * _ODD[0], back[1] * _ODD[1], back[2] * _ODD[2], (back[0] * _ODD[3] + back[1]) * _ODD[0]]
-    rows = [(x >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) for x in rows]
-    return np.stack([*rows, np.full(len(hashes), 1 << FEATURE_BITS)], axis=1)
+    last, skipped = (np.where(place >= k, np.roll(own, k), np.uint64(k)) for k in (1, 2))
+    mixed = (last * _ODD[0], skipped * _ODD[1], (last * _ODD[2] + skipped) * _ODD[0])
+    return np.stack([(x >> np.uint64(64 - FEATURE_BITS)).astype(np.uint16) for x in mixed])
 
 
 def class_log_probs(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural log-probabilities of all classes for each token's context."""
-    logits = weights[rows[:, 0]]
-    for k in range(1, rows.shape[1]):
-        logits += weights[rows[:, k]]
-    logits -= logits.max(axis=1, keepdims=True)
+    """Natural log-probabilities of all classes for each token's context. The last weights hold always."""
+    logits = weights[rows[0]]
+    for feature in rows[1:]:
+        logits += weights[feature]
+    logits += weights[-1]
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
@@ -129,13 +128,15 @@ def descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, kinds: np.n
     """One gradient step; a row's rate falls with the number of times that it was used."""
     gradient = np.exp(class_log_probs(weights, rows))
     gradient[np.arange(len(kinds)), kinds] -= 1
-    for k in range(rows.shape[1]):
-        order = np.argsort(rows[:, k], kind="stable")
-        sorted_rows = rows[order, k]
-        first = np.flatnonzero(np.append(True, sorted_rows[1:] != sorted_rows[:-1]))
-        used = sorted_rows[first]
+    for feature in rows:
+        order = np.argsort(feature, kind="stable")
+        ordered = feature[order]
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        used = ordered[first]
         seen[used] += np.diff(np.append(first, len(order)))
         weights[used] -= (RATE / np.sqrt(seen[used]))[:, None] * np.add.reduceat(gradient[order], first, axis=0)
+    seen[-1] += len(kinds)
+    weights[-1] -= RATE / np.sqrt(seen[-1]) * gradient.sum(axis=0)
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[list[bytes]]]]:
@@ -202,12 +203,12 @@ def train_round(texts: DataFrame, model: Model) -> np.ndarray:
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights, words, done = model.weights.copy(), Words(model), 0
-        seen = np.ones(len(weights))
+        seen = np.ones(len(weights), np.float32)
         for _, chunk in _chunks(batches):
             numbers, starts = _joined(chunk, words)
             rows, kinds = contexts(words.hash[numbers], starts), words.kind[numbers]
             for at in range(0, len(numbers), STEP_TOKENS):
-                descend(weights, seen, rows[at : at + STEP_TOKENS], kinds[at : at + STEP_TOKENS])
+                descend(weights, seen, rows[:, at : at + STEP_TOKENS], kinds[at : at + STEP_TOKENS])
             done += len(numbers)
         if done:
             for at in range(0, len(weights), share):
@@ -247,9 +248,10 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
             numbers, starts = _joined(chunk, words)
             kinds, counts = words.kind[numbers], words.count[numbers]
             rows = contexts(words.hash[numbers], starts)
+            steps = (slice(at, at + STEP_TOKENS) for at in range(0, len(kinds), STEP_TOKENS))
             gained = np.concatenate([
-                class_log_probs(model.weights, rows[at : at + STEP_TOKENS])[np.arange(len(kinds[at : at + STEP_TOKENS])), kinds[at : at + STEP_TOKENS]]
-                for at in range(0, len(kinds), STEP_TOKENS)]) / math.log(10) - sizes[kinds]
+                np.take_along_axis(class_log_probs(model.weights, rows[:, x]), kinds[x, None], axis=1)[:, 0] for x in steps
+            ]) / math.log(10) - sizes[kinds]
             ends = np.append(starts[1:], len(numbers))
             unknown = words.hash[numbers]
             yield pd.DataFrame({

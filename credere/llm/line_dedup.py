@@ -1,7 +1,7 @@
 """Corpus-wide removal of repeated and nearly repeated lines.
 
-Two lines are alike when their words (lower case, white space ignored) are equal
-or become equal by one edit: a word replaced, inserted or deleted. Of lines that
+Two lines are alike when they are equal apart from case and outer white space, or
+when one edit makes their words equal: a word replaced, inserted or deleted. Of lines that
 are alike, only the earliest stays; documents are ordered by id, lines by place.
 
 Near lines are found through their deletion neighbourhoods. Every way of leaving
@@ -9,9 +9,9 @@ one word out of a line is hashed to a key; lines within one edit share a key, so
 an equality join finds them, and the words themselves confirm each find. Each
 line of a key is compared with the key's earliest line only, never with all.
 
-Most lines have no near partner. Two lines within one edit always agree on
-either their first or their last half, so only lines that share a half with
-another line are expanded into variants.
+Most lines have no near partner. One edit leaves either the beginning or the end of a
+line as it is, so only lines that begin or end like another line are expanded into
+variants.
 """
 
 from __future__ import annotations
@@ -26,28 +26,29 @@ from credere.llm.common import saved, unused
 MIN_WORDS = 4
 #: Shorter lines must be equal to count as alike, because one word is much of their content.
 MIN_WORDS_NEAR = 8
-#: Up to so many candidate lines (one 64-bit key each) are broadcast; more are joined by shuffle.
-MAX_BROADCAST_LINES = 500_000
+#: Up to so many 64-bit keys are broadcast; more are joined by shuffle.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(F.lower(line), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    """Words of a line. A split at one plain character needs no pattern matching."""
+    return F.filter(F.split(F.translate(line, "\t\v\f\r", "    "), " "), lambda w: w != "")
 
 
-def _half_keys(words: Column) -> Column:
-    """Keys of the two halves of a line, as a line of its own length and as the longer partner of a
-    line with one word less."""
+def _end_keys(words: Column) -> Column:
+    """Keys of the first and the last words of a line.
+
+    Their number is the largest power of two for which the two parts leave a word
+    between them. It is the same for nearly all lengths ``n`` and ``n - 1``; where it
+    isn't, the longer line has the keys of the shorter one too.
+    """
     n = F.size(words)
+    length = F.pow(F.lit(2), F.floor(F.log2((n - 1) / 2))).cast("int")
 
-    def halves(length: Column) -> list[Column]:
-        first = F.floor(length / 2).cast("int")
-        last = length - first
-        return [
-            F.xxhash64(length, F.lit("first"), F.slice(words, 1, first)),
-            F.xxhash64(length, F.lit("last"), F.slice(words, n - last + 1, last)),
-        ]
+    def ends(k: Column) -> Column:
+        return F.array(F.xxhash64(F.lit("first"), F.slice(words, 1, k)), F.xxhash64(F.lit("last"), F.slice(words, n - k + 1, k)))
 
-    return F.array(*halves(n), *halves(n - 1))
+    return F.when(n - 1 == 2 * length, F.concat(ends(length), ends((length / 2).cast("int")))).otherwise(ends(length))
 
 
 def _xor(values: Column) -> Column:
@@ -62,31 +63,37 @@ def _within_one_edit(a: Column, b: Column) -> Column:
     return (differs_at == 0) | F.when(F.size(a) == F.size(b), replaced).otherwise((F.size(b) == F.size(a) + 1) & inserted)
 
 
+def _sharing(keyed: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose ``key`` occurs with more than one line ``h``."""
+    shared = keyed.groupBy("key").agg(F.min("h").alias("lo"), F.max("h").alias("hi")).where("lo != hi").select("key")
+    return keyed.join(broadcast_if_small(saved(shared), MAX_BROADCAST_KEYS), "key", "left_semi")
+
+
 def _near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Keys ``h`` of distinct lines that have an earlier line within one edit."""
-    keyed = firsts.where(F.size("halves") > 0).select("h", F.explode("halves").alias("half"))
-    shared = keyed.groupBy("half").agg(F.min("h").alias("lo"), F.max("h").alias("hi")).where("lo != hi").select("half")
-    partnered = saved(keyed.join(shared, "half", "left_semi").select("h").distinct())
-    chosen = lines.join(broadcast_if_small(partnered, MAX_BROADCAST_LINES), "h")
-    candidates = saved(chosen.groupBy("h").agg(F.min("at").alias("at"), F.first("words").alias("words")))
+    keyed = firsts.where(F.size("ends") > 0).select("h", F.explode("ends").alias("key"))
+    partnered = saved(_sharing(keyed).select("h").distinct())
+    chosen = lines.join(broadcast_if_small(partnered, MAX_BROADCAST_KEYS), "h")
+    candidates = saved(chosen.groupBy("h").agg(F.min("at").alias("at"), F.first("line").alias("line")).select(
+        "h", "at", _words(F.col("line")).alias("words")))
 
     n = F.size("words")
     placed = F.transform("words", lambda w, i: F.xxhash64(w, i))
     loose = F.transform("words", lambda w: F.xxhash64(w))
-    hashed = candidates.select("h", "at", n.alias("n"), placed.alias("placed"), loose.alias("loose")).select(
-        "*", _xor(F.col("placed")).alias("all_placed"), _xor(F.col("loose")).alias("all_loose")
-    )
-    # A replaced word: equal after leaving out the word at the same place.
-    replaced = hashed.select("h", "at", F.explode(F.transform(
-        "placed", lambda p, i: F.xxhash64(F.col("n"), i, F.col("all_placed").bitwiseXOR(p)))).alias("variant"))
-    earliest = replaced.groupBy("variant").agg(F.min(F.struct("at", "h")).alias("first"), F.count("*").alias("size"))
-    pairs = replaced.join(earliest.where("size > 1"), "variant").where("h != first.h").select(
-        F.col("first.h").alias("a"), F.col("h").alias("b"))
-    # An inserted word: the longer line without one word has the words of the shorter line.
-    shortened = hashed.select("h", F.explode(F.transform(
-        "loose", lambda p: F.xxhash64(F.col("n") - 1, F.col("all_loose").bitwiseXOR(p)))).alias("variant")).distinct()
-    whole = hashed.select(F.col("h").alias("a"), F.xxhash64("n", "all_loose").alias("variant"))
-    pairs = pairs.union(shortened.join(whole, "variant").select("a", F.col("h").alias("b"))).distinct()
+    hashed = candidates.select("h", n.alias("n"), placed.alias("placed"), loose.alias("loose")).select(
+        "*", _xor(F.col("placed")).alias("all_placed"), _xor(F.col("loose")).alias("all_loose"))
+    # A replaced word: two lines are equal without the word at the same place. An inserted word: the
+    # longer line without one word has the words of the shorter line.
+    replaced = F.transform("placed", lambda p, i: F.xxhash64(F.col("n"), i, F.col("all_placed").bitwiseXOR(p)))
+    shortened = F.transform("loose", lambda p: F.xxhash64(F.col("n") - 1, F.col("all_loose").bitwiseXOR(p)))
+    whole = F.array(F.xxhash64("n", "all_loose"))
+    variants = saved(_sharing(hashed.select("h", "n", F.posexplode(F.concat(whole, replaced, shortened)).alias("i", "key"))).select(
+        "h", "key", (F.col("i") == 0).alias("whole"), F.col("i").between(1, F.col("n")).alias("placed")))
+    dated = variants.where("placed").join(candidates.select("h", "at"), "h")
+    earliest = dated.groupBy("key").agg(F.min(F.struct("at", "h"))["h"].alias("a"))
+    pairs = variants.where("placed").join(earliest, "key").select("a", F.col("h").alias("b"))
+    inserted = variants.where("not placed and not whole").join(variants.where("whole").select("key", F.col("h").alias("a")), "key")
+    pairs = pairs.union(inserted.select("a", F.col("h").alias("b"))).where("a != b").distinct()
 
     side = lambda name: candidates.select(F.col("h").alias(name), F.col("at").alias(f"{name}_at"), F.col("words").alias(f"{name}_words"))
     found = pairs.join(side("a"), "a").join(side("b"), "b").where(_within_one_edit(F.col("a_words"), F.col("b_words")))
@@ -104,14 +111,14 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     removed, mark, key = unused(docs, "removed_lines", "document", "document_key")
     whole = F.struct(F.col(doc_id).isNull().alias("x"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
     split = docs.select(whole.alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    lines = split.select(F.struct("doc", "line_no").alias("at"), _words(F.col("line")).alias("words")).where(
-        F.size("words") >= MIN_WORDS).withColumn("h", F.xxhash64("words"))
-    near = F.size("words") >= MIN_WORDS_NEAR
-    places = lines.select("at", "h", F.when(near, _half_keys(F.col("words"))).otherwise(F.array()).alias("halves"))
+    lines = split.select(F.struct("doc", "line_no").alias("at"), F.lower(F.trim("line")).alias("line")).withColumn("h", F.xxhash64("line"))
+    ends = F.when(F.size("words") >= MIN_WORDS_NEAR, _end_keys(F.col("words"))).otherwise(F.array())
+    places = lines.select("at", "h", _words(F.col("line")).alias("words")).where(F.size("words") >= MIN_WORDS).select(
+        "at", "h", ends.alias("ends"))
     firsts = saved(places.groupBy("h").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.first("halves").alias("halves")))
+        F.min("at").alias("first"), F.max("at").alias("last"), F.first("ends").alias("ends")))
 
-    late = _near_repeats(lines.where(near), firsts).withColumn("near", F.lit(True))
+    late = _near_repeats(lines, firsts).withColumn("near", F.lit(True))
     dropped = firsts.select("h", "first", (F.col("first") != F.col("last")).alias("again")).join(late, "h", "left").where(
         "again or near")
     gone = lines.select("at", "h").join(dropped, "h").where(F.col("near").isNotNull() | (F.col("at") > F.col("first")))
