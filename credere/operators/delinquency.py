@@ -191,49 +191,25 @@ def roll_rate_projection(snapshots: DataFrame, horizon: int = 6) -> DataFrame:
     """Project the status mix ``horizon`` months ahead by repeatedly applying the observed roll rates.
 
     Only the four standard statuses take part. A state with no observed
-    moves out of it keeps its share.
+    moves out of it keeps its share. Without any account in a standard status
+    all shares are 0. The observed counts, at most sixteen moves and four
+    starting states, are taken once; the months follow from them.
     """
     states = STATUS_ORDER
-    roll = delinquency_roll(snapshots)
-    pairs = (
-        roll.where(F.col("prior_status").isin(states) & F.col("delinquency_status").isin(states))
-        .groupBy(F.col("prior_status").alias("src"), F.col("delinquency_status").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("n"))
-    )
-    out_of = F.sum("n").over(Window.partitionBy("src"))
-    moves = pairs.select("src", "dst", (F.col("n") / out_of).alias("p"))
-    spark = snapshots.sparkSession
-    state_df = spark.createDataFrame([(s,) for s in states], "src string")
-    stay = state_df.join(moves.select("src").distinct(), "src", "left_anti").select(
-        "src", F.col("src").alias("dst"), F.lit(1.0).alias("p")
-    )
-    transition = F.broadcast(moves.unionByName(stay))
-
+    roll = delinquency_roll(snapshots).where(F.col("prior_status").isin(states) & F.col("delinquency_status").isin(states))
+    moves = {(r[0], r[1]): r[2] for r in roll.groupBy("prior_status", "delinquency_status").count().collect()}
     latest = latest_snapshot(snapshots).where(F.col("delinquency_status").isin(states))
-    counts = latest.groupBy(F.col("delinquency_status").alias("state")).agg(F.count(F.lit(1)).alias("n"))
-    start = state_df.select(F.col("src").alias("state")).join(counts, "state", "left").select(
-        "state", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("n")
-    )
-    # Four rows reach this window.
-    dist = start.select("state", (F.col("n") / F.sum("n").over(Window.partitionBy(F.lit(1)))).alias("share"))
-    steps = []
+    start = {r[0]: r[1] for r in latest.groupBy("delinquency_status").count().collect()}
+
+    leaving = {s: sum(moves.get((s, t), 0) for t in states) for s in states}
+    rate = {(s, t): moves.get((s, t), 0) / leaving[s] if leaving[s] else float(s == t) for s in states for t in states}
+    total = sum(start.values())
+    shares = {s: start.get(s, 0) / total if total else 0.0 for s in states}
+    rows = []
     for month in range(1, horizon + 1):
-        nxt = (
-            dist.join(transition, dist["state"] == transition["src"], "inner")
-            .groupBy(F.col("dst").alias("state"))
-            .agg(F.sum(F.col("share") * F.col("p")).alias("share"))
-        )
-        full = state_df.select(F.col("src").alias("state")).join(nxt, "state", "left").select(
-            "state", F.coalesce("share", F.lit(0.0)).alias("share")
-        )
-        steps.append(full.select(
-            F.lit(month).alias("month_ahead"), F.col("state").alias("delinquency_status"), "share"
-        ))
-        dist = full
-    out = steps[0]
-    for s in steps[1:]:
-        out = out.unionByName(s)
-    return out
+        shares = {t: sum(shares[s] * rate[s, t] for s in states) for t in states}
+        rows += [(month, s, shares[s]) for s in states]
+    return snapshots.sparkSession.createDataFrame(rows, "month_ahead int, delinquency_status string, share double")
 
 
 def balance_utilization_trend(snapshots: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -127,23 +127,25 @@ def generate_transactions(
 def inject_fraud(transactions: DataFrame, n: int = 50, factor: int = 5, seed: int = 0) -> DataFrame:
     """Multiply the amounts of min(n, rows) uniformly chosen rows by ``factor`` and flag them as fraud.
 
-    Each row gets a draw keyed on its content and its copy number among equal
-    rows, so repeated rows are separate candidates and the choice does not
-    depend on partitioning. The ``n`` smallest draws are taken with a top-k
-    (per-partition partial sort, then a merge of at most n rows per
-    partition), and the chosen draws are joined back, broadcast when n is
-    small.
+    Each row gets a draw keyed on its typed content, so the choice depends
+    neither on partitioning nor on the session's time zone. The ``n`` smallest
+    draws come from a top-k. Only rows with a chosen draw are numbered: exact
+    copies share a draw, and no more of them change than were chosen. All other
+    rows stay where they are.
     """
     cols = transactions.columns
-    content = F.to_json(F.struct(*[F.col(c) for c in cols]))
-    copies = Window.partitionBy(*[F.col(c) for c in cols]).orderBy(F.lit(1))
-    keyed = transactions.withColumn("__copy", F.row_number().over(copies)).withColumn(
-        "__draw", F.md5(F.concat(F.lit(f"fraud{seed}:"), content, F.lit(":"), F.col("__copy").cast("string")))
-    )
-    chosen = keyed.select("__draw").orderBy("__draw").limit(n).withColumn("__chosen", F.lit(True))
+    typed = [F.unix_micros(c) if kind == "timestamp" else F.col(c) for c, kind in transactions.dtypes]
+    text = F.concat_ws("|", *[F.coalesce(x.cast("string"), F.lit("\\N")) for x in typed])
+    keyed = transactions.withColumn("__draw", F.md5(F.concat(F.lit(f"fraud{seed}:"), text)))
+    drawn = keyed.select("__draw").orderBy("__draw").limit(n)
+    chosen = drawn.groupBy(F.col("__draw").alias("__drawn")).agg(F.count(F.lit(1)).alias("__take"))
     chosen = F.broadcast(chosen) if n <= MAX_BROADCAST_ROWS else chosen
-    marked = keyed.join(chosen, "__draw", "left")
-    hit = F.coalesce(F.col("__chosen"), F.lit(False))
+    same = F.col("__draw") == F.col("__drawn")
+    others = keyed.join(chosen, same, "left_anti").withColumn("__hit", F.lit(False))
+    number = F.row_number().over(Window.partitionBy("__draw").orderBy(F.lit(1)))
+    candidates = keyed.join(chosen, same).withColumn("__hit", number <= F.col("__take")).drop("__drawn", "__take")
+    marked = others.unionByName(candidates)
+    hit = F.col("__hit")
     out = marked.withColumns({
         "amount": F.when(hit, (F.col("amount") * F.lit(factor)).cast(MONEY)).otherwise(F.col("amount")),
         "fraud_flag": F.when(hit, F.lit(True)).otherwise(F.col("fraud_flag")),

@@ -23,11 +23,11 @@ from credere.operators import transactions as TX
 from credere.operators import underwriting as U
 from credere.sources.schema import CARD_TRANSACTIONS, SCHEMAS, TABLES
 from credere.sources.store import TableStore
-from credere.sources.tables import cast_to_declared, new_store, read_raw, read_table
+from credere.sources.tables import cast_to_declared, conform, new_store, read_raw, read_table
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
-# Files per clustered fact table; sized for the data, so each file holds a compact key range.
-DEFAULT_CLUSTER_FILES = 8
+# Rows, about, in a file of a clustered fact table.
+ROWS_PER_FILE = 5_000_000
 
 
 def _counts(spark: SparkSession, rows: list[tuple[str, DataFrame]], label: str = "table_name") -> DataFrame:
@@ -54,7 +54,7 @@ def load_portfolio(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clustered layouts
 
-def write_clustered_into(spark: SparkSession, root: str, store: TableStore, files: int = DEFAULT_CLUSTER_FILES) -> DataFrame:
+def write_clustered_into(spark: SparkSession, root: str, store: TableStore, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Lay the four fact tables out for their access paths.
 
     * applications: range-partitioned and sorted by ``fico_score``, so each
@@ -70,14 +70,20 @@ def write_clustered_into(spark: SparkSession, root: str, store: TableStore, file
     snaps = read_table(spark, root, "account_snapshots")
     tx = read_table(spark, root, "card_transactions")
 
+    # Parquet footers hold the row counts, so counting reads no data. The two tables that are joined on
+    # the applicant get the same number of files.
+    by_fico, by_applicant, by_month, by_account = (
+        max(1, -(-count // rows_per_file))
+        for count in (apps.count(), max(apps.count(), acc.count()), snaps.count(), tx.count())
+    )
     layouts = {
-        "applications": apps.repartitionByRange(files, "fico_score").sortWithinPartitions("fico_score"),
-        "applications_by_applicant": apps.repartition(files, "applicant_id").sortWithinPartitions("applicant_id"),
-        "accounts": acc.repartition(files, "applicant_id").sortWithinPartitions("applicant_id"),
-        "account_snapshots": snaps.repartitionByRange(files, "snapshot_date", "account_id").sortWithinPartitions(
+        "applications": apps.repartitionByRange(by_fico, "fico_score").sortWithinPartitions("fico_score"),
+        "applications_by_applicant": apps.repartition(by_applicant, "applicant_id").sortWithinPartitions("applicant_id"),
+        "accounts": acc.repartition(by_applicant, "applicant_id").sortWithinPartitions("applicant_id"),
+        "account_snapshots": snaps.repartitionByRange(by_month, "snapshot_date", "account_id").sortWithinPartitions(
             "snapshot_date", "account_id"
         ),
-        "card_transactions": tx.repartitionByRange(files, "account_id", "transaction_date").sortWithinPartitions(
+        "card_transactions": tx.repartitionByRange(by_account, "account_id", "transaction_date").sortWithinPartitions(
             "account_id", "transaction_date"
         ),
     }
@@ -113,7 +119,8 @@ def quarantine_invalid_rows_into(spark: SparkSession, root: str, store: TableSto
     Each table is screened once and written once, partitioned by outcome, so
     the accepted table and the quarantine are two partitions of one write.
     """
-    tables = {n: read_table(spark, root, n) for n in TABLES}
+    # As stored: a value too large for its declared type is a finding here, not a failed read.
+    tables = {n: read_raw(spark, root, n) for n in TABLES}
     screened = {}
     for name in Q.QUARANTINED_TABLES:
         tagged = Q.screen_table(name, tables).withColumn(
@@ -129,7 +136,8 @@ def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accepted_rows(store: TableStore, name: str) -> DataFrame:
-    return store.read(f"screened_{name}").where(F.col("outcome") == "accepted").drop("reasons", "outcome")
+    """The rows without a finding, in the table's declared types."""
+    return conform(store.read(f"screened_{name}").where(F.col("outcome") == "accepted"), name)
 
 
 def quarantined_rows(store: TableStore, name: str) -> DataFrame:
@@ -186,7 +194,8 @@ def run_portfolio_reports(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental transaction loads
 
 TX_COLUMNS = [f.name for f in CARD_TRANSACTIONS.fields]
-LOAD_STATE = T.StructType([T.StructField("loaded_through", T.TimestampType())])
+#: Loaded ``ingested_at`` ranges: from (null: the start of the feed) up to, not including, before.
+LOAD_STATE = T.StructType([T.StructField("loaded_from", T.TimestampType()), T.StructField("loaded_before", T.TimestampType())])
 
 
 def _batch_name(start: dt.datetime | None, end: dt.datetime | None) -> str:
@@ -229,37 +238,59 @@ def latest_version_per_id(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col("__row")[c].alias(c) for c in TX_COLUMNS])
 
 
+def loaded_ranges(store: TableStore) -> list[tuple[dt.datetime | None, dt.datetime]]:
+    """The loaded ranges in order; ranges that touch are one, so there are few."""
+    if not store.exists("load_state"):
+        return []
+    return _joined_ranges([(r["loaded_from"], r["loaded_before"]) for r in store.read("load_state", LOAD_STATE).collect()])
+
+
+def _joined_ranges(ranges: list[tuple[dt.datetime | None, dt.datetime]]) -> list[tuple[dt.datetime | None, dt.datetime]]:
+    joined: list[tuple[dt.datetime | None, dt.datetime]] = []
+    for start, before in sorted(ranges, key=lambda r: (r[0] is not None, r[0] or r[1])):
+        if joined and (start is None or start <= joined[-1][1]):
+            joined[-1] = (joined[-1][0], max(joined[-1][1], before))
+        else:
+            joined.append((start, before))
+    return joined
+
+
 def load_transaction_batch(store: TableStore, feed: DataFrame, start, end) -> None:
-    """Merge one ``ingested_at`` batch into the stored table and advance the load mark.
+    """Merge one ``ingested_at`` batch into the stored table and record its range as loaded.
 
     The batch's per-id winners are stored as the segment named by the batch
     range, so loading a batch again rewrites the same segment; reads merge
-    all segments by id (latest ``ingested_at`` wins).
+    all segments by id (latest ``ingested_at`` wins). A batch without an end is
+    recorded up to its latest row, because the feed may still grow.
     """
     batch = latest_version_per_id(feed.where(_in_batch(start, end)))
     store.write_segment("card_transactions", _batch_name(start, end), batch)
-    mark = store.read_segments("card_transactions", CARD_TRANSACTIONS).agg(F.max("ingested_at").alias("loaded_through"))
-    store.replace("load_state", mark)
+    before = end
+    if before is None:
+        stored = store.spark.read.schema(CARD_TRANSACTIONS).parquet(store.segment_path("card_transactions", _batch_name(start, end)))
+        before = stored.agg(F.max("ingested_at")).first()[0]
+    if before is not None:
+        ranges = _joined_ranges([*loaded_ranges(store), (start, before)])
+        store.replace("load_state", store.spark.createDataFrame(ranges, LOAD_STATE))
 
 
 def loaded_transactions(store: TableStore) -> DataFrame:
     return latest_version_per_id(store.read_segments("card_transactions", CARD_TRANSACTIONS))
 
 
-def loaded_through(store: TableStore):
-    if not store.exists("load_state"):
-        return None
-    return store.read("load_state", LOAD_STATE).first()["loaded_through"]
+def loaded_through(store: TableStore) -> dt.datetime | None:
+    """Up to where the feed is loaded without a gap from its start."""
+    return next((before for start, before in loaded_ranges(store) if start is None), None)
 
 
 def incremental_transaction_load_into(
     spark: SparkSession, root: str, store: TableStore, batches: int = 4, resume: bool = True
 ) -> DataFrame:
-    """Load the feed batch by batch; with ``resume`` a restart skips batches already loaded."""
+    """Load the feed batch by batch; with ``resume`` a restart skips batches whose whole range is loaded."""
     feed = read_table(spark, root, "card_transactions")
-    mark = loaded_through(store) if resume else None
     for start, end in ingestion_batches(feed, batches):
-        if mark is not None and end is not None and end <= mark:
+        done = loaded_ranges(store) if resume and end is not None else []
+        if any((low is None or (start is not None and low <= start)) and end <= before for low, before in done):
             continue
         load_transaction_batch(store, feed, start, end)
     return loaded_transactions(store)
@@ -295,7 +326,7 @@ def _null_safe_all(left: DataFrame, right: DataFrame):
 
 
 def _activity_version(store: TableStore) -> tuple[DataFrame | None, list[str]]:
-    """The stored totals and the batches already applied to them (one atomic version)."""
+    """The stored totals and the segments already applied to them (one atomic version)."""
     if not store.exists("activity"):
         return None, []
     stored = store.read("activity")
@@ -307,25 +338,25 @@ def _activity_version(store: TableStore) -> tuple[DataFrame | None, list[str]]:
 def upsert_activity_batch(store: TableStore, batch: DataFrame, accounts: DataFrame, segment: str) -> None:
     """Merge one batch's new distinct rows into the per-account running totals.
 
-    The batch's distinct rows are kept as the ``seen_transactions`` segment
-    named after the batch. Rows equal to a row of an already-applied batch
-    are exact copies and are skipped. The totals and the list of applied
-    batches are written together as one version, so a batch applied before
-    a stop is never applied twice and a rerun changes nothing.
+    Rows equal to a row applied before are exact copies and are left out, so a
+    rerun, another cut of the feed or a batch that has grown adds just what is
+    new. The new rows are kept as a ``seen_transactions`` segment. The totals
+    and the list of applied segments are written together as one version: a
+    segment that a stopped run left behind was not applied and is ignored.
     """
     previous, applied = _activity_version(store)
-    if segment in applied:
-        return
     spark = batch.sparkSession
     fresh = FR.dedupe_transactions(batch.select(*TX_COLUMNS))
-    store.write_segment("seen_transactions", segment, fresh)
-    fresh = spark.read.schema(CARD_TRANSACTIONS).parquet(store.segment_path("seen_transactions", segment))
-    earlier = [store.segment_path("seen_transactions", a) for a in applied]
-    if earlier:
-        seen = spark.read.schema(CARD_TRANSACTIONS).parquet(*earlier)
+    if applied:
+        seen = spark.read.schema(CARD_TRANSACTIONS).parquet(*applied)
         fresh = fresh.alias("b").join(seen.alias("s"), _null_safe_all(fresh.alias("b"), seen.alias("s")), "left_anti")
+    path = store.write_segment("seen_transactions", segment, fresh)
+    fresh = spark.read.schema(CARD_TRANSACTIONS).parquet(path)
+    if fresh.isEmpty():
+        return
+    # Totals come first, so that a very active account reaches the join as one row.
     known = accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct()
-    delta = TX.account_activity(fresh.join(known, "account_id", "left_semi"))
+    delta = TX.account_activity(fresh).join(known, "account_id", "left_semi")
     if previous is None:
         merged = delta
     else:
@@ -343,7 +374,7 @@ def upsert_activity_batch(store: TableStore, batch: DataFrame, accounts: DataFra
     totals = merged.select(*[F.col(f.name).cast(f.dataType) for f in ACTIVITY_SCHEMA.fields]).withColumns(
         {"segment": F.lit(None).cast("string"), "kind": F.lit("totals")}
     )
-    ledger_rows = [(s,) for s in [*applied, segment]]
+    ledger_rows = [(s,) for s in [*applied, path]]
     ledger = spark.createDataFrame(ledger_rows, "segment string").select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in ACTIVITY_SCHEMA.fields], "segment", F.lit("ledger").alias("kind")
     )

@@ -55,12 +55,17 @@ def cast_to_declared(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols, *extra)
 
 
+#: Values that a column takes when new rows leave it out.
+DEFAULTS = {("card_transactions", "fraud_flag"): False}
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select exactly the declared columns of ``name``, cast, in declared order."""
+    """Select exactly the declared columns of ``name``, cast, in declared order. A column that ``df``
+    lacks has its default, or null."""
     schema = SCHEMAS[name]
     present = set(df.columns)
     return df.select(*[
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(DEFAULTS.get((name, f.name))).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
 
@@ -77,34 +82,6 @@ def new_store(spark: SparkSession, purpose: str) -> str:
     return os.path.join(warehouse_dir(spark), "credere", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def store_path(store: str, name: str) -> str:
-    return os.path.join(store, name)
-
-
-def write_table(df: DataFrame, store: str, name: str, mode: str = "overwrite", **options) -> str:
-    path = store_path(store, name)
-    writer = df.write.mode(mode)
-    for key, value in options.items():
-        writer = writer.option(key, value)
-    writer.parquet(path)
-    return path
-
-
-def read_stored(spark: SparkSession, store: str, name: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(store_path(store, name))
-
-
-def stored_exists(spark: SparkSession, store: str, name: str) -> bool:
-    """True when ``<store>/<name>`` holds a readable table (works on any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(store_path(store, name))
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 

@@ -28,11 +28,11 @@ from credere.sources.store import TableStore
 from credere.sources.tables import checkpoint_dir, new_store, table_path
 
 TX_COLUMNS = [f.name for f in CARD_TRANSACTIONS.fields]
-FILES_PER_TRIGGER = 1
 
 
-def read_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The transaction table as a stream, file by file in arrival order.
+def read_feed(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The transaction table as a stream, in batches of at most ``files_per_batch`` files (all new ones
+    if not set), in arrival order.
 
     A table stored as a folder of files is watched as that folder; a table
     stored as one file is watched through its parent folder, filtered to the
@@ -41,7 +41,9 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
     path = table_path(root, "card_transactions")
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(CARD_TRANSACTIONS).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(CARD_TRANSACTIONS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", jpath.getName()).parquet(str(jpath.getParent()))
