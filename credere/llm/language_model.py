@@ -16,48 +16,73 @@ rare ones are looked up by a join.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credere.llm.common import saved
 
-#: Frequent tokens with a class of their own, and classes for the rest.
+#: Frequent tokens with a class of their own, and classes for the rest (a power of two).
 OWN_CLASSES, SHARED_CLASSES = 16, 32
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 FEATURE_BITS = 14
 #: Words whose counts go to every task.
 COMMON_WORDS = 400_000
 ROUNDS = 2
-#: Tokens in a gradient step, texts handled together, words that a task remembers.
-STEP_TOKENS, CHUNK_TEXTS, MAX_REMEMBERED = 4096, 500, 600_000
+#: Tokens in a gradient step, texts handled together, tokens counted together.
+STEP_TOKENS, CHUNK_TEXTS, COUNT_TOKENS = 4096, 100, 4_000_000
 RATE = 0.5
 
-END = b""
+#: Stands for the end of a text. UTF-8 never has this byte.
+END = b"\xff"
 _LOWER = bytes(i + 32 if 65 <= i < 91 else i for i in range(256))
+_GAPS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
+#: A number for each byte, 0 for white space.
+_LETTERS = np.where(_GAPS, np.uint64(0), np.random.default_rng(1).integers(1, 2**64, 256, np.uint64))
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """Words in lower case (A to Z only), then the end of the text."""
-    return [*(text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split(), END]
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2**64, and of its inverse."""
+    odd = int(_ODD[0])
+    return tuple(np.cumprod(np.full(size, x, np.uint64)) for x in (odd, pow(odd, -1, 2**64)))
 
 
-def word_hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) - 2**63
+def tokens_of(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of several texts end to end, and where each text starts.
+
+    A text has its words, in lower case (A to Z only), then its end. A token is a 64-bit
+    hash of its bytes, whose lowest bits are the shared class, a hash of the first three.
+    """
+    ends = b" " + END + b" "
+    raw = b" " + b"".join([(x or "").encode("utf-8", "surrogatepass").translate(_LOWER) + ends for x in texts]) + b" "
+    letters = np.frombuffer(raw, np.uint8)
+    gaps = _GAPS[letters]
+    first = np.flatnonzero(gaps[:-1] & ~gaps[1:]) + 1
+    if not len(first):
+        return np.zeros(0, np.int64), first
+    # The sum of letter times power of its place, brought to the same power for every place of a word.
+    up, down = _powers(1 << len(raw).bit_length())
+    hashes = np.add.reduceat(_LETTERS[letters] * up[: len(raw)], first) * down[first]
+    third = np.where(gaps[first + 1], np.uint64(0), _LETTERS[letters[first + 2]])
+    start = _LETTERS[letters[first]] * _ODD[0] + _LETTERS[letters[first + 1]] * _ODD[1] + third * _ODD[2]
+    shared = np.uint64(SHARED_CLASSES - 1)
+    hashes = (hashes & ~shared) | (start >> np.uint64(32) & shared)
+    after = np.flatnonzero(letters[first] == END[0]) + 1
+    return hashes.view(np.int64), np.append(0, after[:-1])
 
 
 @dataclass
 class Model:
     """Everything that scoring needs besides the rare words; its size doesn't grow with the corpus."""
 
-    own: dict[int, int]  # class of each leading word, by hash
+    own: np.ndarray  # hashes of the leading words, the most frequent first
     hashes: np.ndarray  # common words, ascending
     counts: np.ndarray
     class_sizes: np.ndarray  # tokens and types of each class, and one for words never seen
@@ -65,68 +90,63 @@ class Model:
     types: int
     weights: np.ndarray
 
+    def kinds(self, hashes: np.ndarray) -> np.ndarray:
+        """The class of each token."""
+        kinds = OWN_CLASSES + (hashes & (SHARED_CLASSES - 1))
+        for kind, word in enumerate(self.own):
+            kinds[hashes == word] = kind
+        return kinds
 
-class Words(dict):
-    """Numbers the words that a task meets and keeps the hash, class and count of each (-1: not common)."""
-
-    def __init__(self, model: Model):
-        super().__init__()
-        self.model = model
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.fresh: list[bytes] = []
-        self.hash, self.kind, self.count = (np.zeros(0, np.int64) for _ in range(3))
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        self.fresh.append(word)
-        return number
-
-    def numbers(self, tokens: list[bytes]) -> np.ndarray:
-        if len(self) > MAX_REMEMBERED:
-            self.forget()
-        found = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
-        hashes = np.fromiter(map(word_hash, self.fresh), np.int64, len(self.fresh))
-        kinds = [self.model.own.get(h, -1) for h in hashes.tolist()]
-        kinds = [class_of(w) if k < 0 else k for k, w in zip(kinds, self.fresh)]
-        counts = np.full(len(hashes), -1, np.int64)
-        if len(self.model.hashes):
-            at = np.minimum(np.searchsorted(self.model.hashes, hashes), len(self.model.hashes) - 1)
-            counts = np.where(self.model.hashes[at] == hashes, self.model.counts[at], -1)
-        self.hash, self.kind, self.count = (
-            np.append(old, new).astype(np.int64) for old, new in ((self.hash, hashes), (self.kind, kinds), (self.count, counts)))
-        self.fresh = []
-        return found
-
-
-def class_of(word: bytes) -> int:
-    """The shared class of a word, from its first letters."""
-    return OWN_CLASSES + xxhash.xxh3_64_intdigest(word[:3]) % SHARED_CLASSES
+    def frequencies(self, hashes: np.ndarray) -> np.ndarray:
+        """The training count of each token; -1 if it isn't common."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        words, places = np.unique(hashes, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == words, self.counts[at], -1)[places]
 
 
 def contexts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each feature the row of the weight table that it has at each token."""
     place = np.arange(len(hashes)) - np.repeat(starts, np.diff(np.append(starts, len(hashes))))
-    own = hashes.astype(np.uint64)
+    own = hashes.view(np.uint64)
     last, skipped = (np.where(place >= k, np.roll(own, k), np.uint64(k)) for k in (1, 2))
     mixed = (last * _ODD[0], skipped * _ODD[1], (last * _ODD[2] + skipped) * _ODD[0])
     return np.stack([(x >> np.uint64(64 - FEATURE_BITS)).astype(np.uint16) for x in mixed])
 
 
-def class_log_probs(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural log-probabilities of all classes for each token's context. The last weights hold always."""
-    logits = weights[rows[0]]
+def class_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each token's context, numbers in proportion to the classes' probabilities. The last weights
+    hold always."""
+    logits = np.take(weights, rows[0], axis=0)
     for feature in rows[1:]:
-        logits += weights[feature]
+        logits += np.take(weights, feature, axis=0)
     logits += weights[-1]
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return np.exp(logits, out=logits)
+
+
+def class_log_probs(weights: np.ndarray, rows: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token's class in its context."""
+    odds = class_odds(weights, rows)
+    return np.log10(odds[np.arange(len(kinds)), kinds] / np.einsum("ij->i", odds))
+
+
+def run_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``values`` from each place in ``first`` to the next. Most runs are one row."""
+    lengths = np.diff(np.append(first, len(values)))
+    sums, longer = np.take(values, first, axis=0), lengths > 1
+    if longer.any():
+        # Two floats are added as one complex number, which halves the additions.
+        pairs = values[np.repeat(longer, lengths)].view(np.complex64)
+        starts = np.cumsum(lengths[longer]) - lengths[longer]
+        sums[longer] = np.add.reduceat(pairs, starts, axis=0).view(np.float32)
+    return sums
 
 
 def descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, kinds: np.ndarray) -> None:
     """One gradient step; a row's rate falls with the number of times that it was used."""
-    gradient = np.exp(class_log_probs(weights, rows))
+    gradient = class_odds(weights, rows)
+    gradient /= np.einsum("ij->i", gradient)[:, None]
     gradient[np.arange(len(kinds)), kinds] -= 1
     for feature in rows:
         order = np.argsort(feature, kind="stable")
@@ -134,43 +154,39 @@ def descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, kinds: np.n
         first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
         used = ordered[first]
         seen[used] += np.diff(np.append(first, len(order)))
-        weights[used] -= (RATE / np.sqrt(seen[used]))[:, None] * np.add.reduceat(gradient[order], first, axis=0)
+        change = run_sums(np.take(gradient, order, axis=0), first)
+        change *= (RATE / np.sqrt(seen[used]))[:, None]
+        weights[used] -= change
     seen[-1] += len(kinds)
     weights[-1] -= RATE / np.sqrt(seen[-1]) * gradient.sum(axis=0)
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[list[bytes]]]]:
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Some rows at a time, with their tokens and where each text starts."""
     for batch in batches:
         for at in range(0, len(batch), CHUNK_TEXTS):
             part = batch.iloc[at : at + CHUNK_TEXTS]
-            yield part, [tokens_of(x) for x in part["text"]]
-
-
-def _joined(texts: list[list[bytes]], words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The words of several texts end to end, as numbers, and where each text starts."""
-    return words.numbers([w for x in texts for w in x]), np.cumsum([0, *map(len, texts[:-1])])
+            yield part, *tokens_of(part["text"])
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``hash``, class ``kind`` and count ``n`` of every distinct token of column ``text``."""
+    """``hash`` and count ``n`` of every distinct token of column ``text``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+        held: list[np.ndarray] = []
 
         def found() -> pd.DataFrame:
-            out = pd.DataFrame({"hash": list(map(word_hash, seen)), "kind": list(map(class_of, seen)), "n": list(seen.values())})
-            seen.clear()
-            return out
-
-        for _, chunk in _chunks(batches):
-            for tokens in chunk:
-                seen.update(tokens)
-            if len(seen) > MAX_REMEMBERED:
+            words, n = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
+            held.clear()
+            return pd.DataFrame({"hash": words, "n": n})
+
+        for _, hashes, _ in _chunks(batches):
+            held.append(hashes)
+            if sum(map(len, held)) > COUNT_TOKENS:
                 yield found()
         yield found()
 
-    parts = texts.select("text").mapInPandas(count, "hash long, kind int, n long")
-    return parts.groupBy("hash", "kind").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInPandas(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
 def _untrained(counts: DataFrame) -> tuple[Model, DataFrame]:
@@ -184,9 +200,9 @@ def _untrained(counts: DataFrame) -> tuple[Model, DataFrame]:
         room, least = room - row["count"], row["size"]
     common = counts.where(size >= least).toPandas().sort_values(["n", "hash"], ascending=[False, True])
     leading = common.iloc[:OWN_CLASSES]
-    own = {int(h): i for i, h in enumerate(leading["hash"])}
-    rest = counts.where(~F.col("hash").isin(*own)) if own else counts
-    shared = rest.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
+    own = leading["hash"].to_numpy(np.int64)
+    kind = F.col("hash").bitwiseAND(SHARED_CLASSES - 1) + OWN_CLASSES
+    shared = counts.where(~F.col("hash").isin(own.tolist())).groupBy(kind.cast("int").alias("kind")).agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
     class_sizes = np.ones(CLASSES)
     class_sizes[: len(own)] += leading["n"].to_numpy() + 1
     class_sizes[shared["kind"]] += shared["n"] + shared["types"]
@@ -202,14 +218,13 @@ def train_round(texts: DataFrame, model: Model) -> np.ndarray:
     share = 1024
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights, words, done = model.weights.copy(), Words(model), 0
+        weights, done = model.weights.copy(), 0
         seen = np.ones(len(weights), np.float32)
-        for _, chunk in _chunks(batches):
-            numbers, starts = _joined(chunk, words)
-            rows, kinds = contexts(words.hash[numbers], starts), words.kind[numbers]
-            for at in range(0, len(numbers), STEP_TOKENS):
+        for _, hashes, starts in _chunks(batches):
+            rows, kinds = contexts(hashes, starts), model.kinds(hashes)
+            for at in range(0, len(hashes), STEP_TOKENS):
                 descend(weights, seen, rows[:, at : at + STEP_TOKENS], kinds[at : at + STEP_TOKENS])
-            done += len(numbers)
+            done += len(hashes)
         if done:
             for at in range(0, len(weights), share):
                 yield pd.DataFrame({"at": [at], "tokens": [done], "weights": [weights[at : at + share].tobytes()]})
@@ -243,23 +258,18 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
         model.weights = train_round(training.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k).select("text"), model)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, sizes = Words(model), np.log10(model.class_sizes)
-        for part, chunk in _chunks(batches):
-            numbers, starts = _joined(chunk, words)
-            kinds, counts = words.kind[numbers], words.count[numbers]
-            rows = contexts(words.hash[numbers], starts)
+        sizes = np.log10(model.class_sizes)
+        for part, hashes, starts in _chunks(batches):
+            kinds, counts, rows = model.kinds(hashes), model.frequencies(hashes), contexts(hashes, starts)
             steps = (slice(at, at + STEP_TOKENS) for at in range(0, len(kinds), STEP_TOKENS))
-            gained = np.concatenate([
-                np.take_along_axis(class_log_probs(model.weights, rows[:, x]), kinds[x, None], axis=1)[:, 0] for x in steps
-            ]) / math.log(10) - sizes[kinds]
-            ends = np.append(starts[1:], len(numbers))
-            unknown = words.hash[numbers]
+            gained = np.concatenate([class_log_probs(model.weights, rows[:, x], kinds[x]) for x in steps]) - sizes[kinds]
+            ends = np.append(starts[1:], len(hashes))
             yield pd.DataFrame({
                 "doc_id": part["doc_id"].to_numpy(), "learned": part["learned"].to_numpy(), "n_tokens": ends - starts,
                 "known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
                 "frequency": np.add.reduceat(np.log10(np.maximum(counts, 0) + 1.0), starts),
                 "context": np.add.reduceat(gained.astype(np.float64), starts),
-                "rare": [unknown[a:b][counts[a:b] < 0] for a, b in zip(starts, ends)],
+                "rare": [hashes[a:b][counts[a:b] < 0] for a, b in zip(starts, ends)],
             })
 
     kind = dict(rows.dtypes)["doc_id"]
