@@ -32,7 +32,9 @@ MAX_BROADCAST_KEYS = 500_000
 
 def _words(line: Column) -> Column:
     """Words of a line. A split at one plain character needs no pattern matching."""
-    return F.filter(F.split(F.translate(line, "\t\v\f\r", "    "), " "), lambda w: w != "")
+    for gap in "\t\v\f\r":
+        line = F.replace(line, F.lit(gap), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _end_keys(words: Column) -> Column:
@@ -112,16 +114,16 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     whole = F.struct(F.col(doc_id).isNull().alias("x"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
     split = docs.select(whole.alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
     lines = split.select(F.struct("doc", "line_no").alias("at"), F.lower(F.trim("line")).alias("line")).withColumn("h", F.xxhash64("line"))
-    ends = F.when(F.size("words") >= MIN_WORDS_NEAR, _end_keys(F.col("words"))).otherwise(F.array())
-    places = lines.select("at", "h", _words(F.col("line")).alias("words")).where(F.size("words") >= MIN_WORDS).select(
-        "at", "h", ends.alias("ends"))
+    ends = F.when(F.size("words") >= MIN_WORDS_NEAR, _end_keys(F.col("words"))).when(F.size("words") >= MIN_WORDS, F.array())
+    places = lines.select("at", "h", _words(F.col("line")).alias("words")).select("at", "h", ends.alias("ends"))
+    # Short lines go after the grouping: a filter before it would split every line twice.
     firsts = saved(places.groupBy("h").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.first("ends").alias("ends")))
+        F.min("at").alias("first"), F.max("at").alias("last"), F.first("ends").alias("ends")).where("ends is not null"))
 
     late = _near_repeats(lines, firsts).withColumn("near", F.lit(True))
     dropped = firsts.select("h", "first", (F.col("first") != F.col("last")).alias("again")).join(late, "h", "left").where(
         "again or near")
-    gone = lines.select("at", "h").join(dropped, "h").where(F.col("near").isNotNull() | (F.col("at") > F.col("first")))
+    gone = lines.select("at", "h").join(broadcast_if_small(saved(dropped), MAX_BROADCAST_KEYS), "h").where(F.col("near").isNotNull() | (F.col("at") > F.col("first")))
     by_doc = gone.groupBy(F.xxhash64("at.doc").alias(key)).agg(F.sort_array(F.collect_set("at.line_no")).alias(removed))
 
     marked = docs.withColumn(mark, F.xxhash64(whole)).join(by_doc, F.col(mark) == F.col(key), "left")
