@@ -63,12 +63,15 @@ def daily_category_spend(transactions: DataFrame) -> DataFrame:
 
 
 def check_activity_dates(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Accounts with transactions dated before the account opened: how many and the earliest."""
-    rows = dedupe_transactions(transactions).select("account_id", "transaction_date")
+    """Accounts with transactions dated before the account opened: how many and the earliest.
+
+    Transactions are counted per account and day before the join, so a busy account brings a row a day.
+    """
+    days = dedupe_transactions(transactions).groupBy("account_id", "transaction_date").agg(F.count(F.lit(1)).alias("__rows"))
     opened = accounts.select("account_id", "origination_date")
-    early = rows.join(opened, "account_id", "inner").where(F.col("transaction_date") < F.col("origination_date"))
+    early = days.join(opened, "account_id", "inner").where(F.col("transaction_date") < F.col("origination_date"))
     return early.groupBy("account_id", "origination_date").agg(
-        F.count(F.lit(1)).alias("early_transactions"),
+        F.sum("__rows").alias("early_transactions"),
         F.min("transaction_date").alias("earliest_transaction_date"),
     )
 
