@@ -122,7 +122,7 @@ class Encoder:
         split = [x.split(" ") for x in texts]
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
-        self._learn(sorted(set().union(*(w[1:] for w in split)) - self.known.keys()))
+        self._learn(sorted(set().union(*(w[1:] for w in split)).difference(self.known)))
         get = self.known.__getitem__
         parts = [list(map(get, w[1:])) for w in split]
         whole = [None in p or w[0][-1:].isspace() for p, w in zip(parts, split)]
