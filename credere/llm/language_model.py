@@ -115,20 +115,22 @@ def contexts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([(x >> np.uint64(64 - FEATURE_BITS)).astype(np.uint16) for x in mixed])
 
 
-def class_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For each token's context, numbers in proportion to the classes' probabilities. The last weights
-    hold always."""
+def class_logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each token's context the classes' log-odds against the likeliest class, so that their
+    exponentials stay finite. The last weights hold always."""
     logits = np.take(weights, rows[0], axis=0)
     for feature in rows[1:]:
         logits += np.take(weights, feature, axis=0)
     logits += weights[-1]
-    return np.exp(logits, out=logits)
+    logits -= logits.max(axis=1, keepdims=True)
+    return logits
 
 
 def class_log_probs(weights: np.ndarray, rows: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """Log10 probability of each token's class in its context."""
-    odds = class_odds(weights, rows)
-    return np.log10(odds[np.arange(len(kinds)), kinds] / np.einsum("ij->i", odds))
+    logits = class_logits(weights, rows)
+    chosen = logits[np.arange(len(kinds)), kinds]
+    return (chosen - np.log(np.einsum("ij->i", np.exp(logits, out=logits)))) / np.float32(math.log(10))
 
 
 def run_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -145,7 +147,8 @@ def run_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, kinds: np.ndarray) -> None:
     """One gradient step; a row's rate falls with the number of times that it was used."""
-    gradient = class_odds(weights, rows)
+    gradient = class_logits(weights, rows)
+    np.exp(gradient, out=gradient)
     gradient /= np.einsum("ij->i", gradient)[:, None]
     gradient[np.arange(len(kinds)), kinds] -= 1
     for feature in rows:
