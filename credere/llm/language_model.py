@@ -2,7 +2,7 @@
 
 A token's probability is that of its class given the context, times that of the token
 within its class. The class part is a softmax over hashed features: the last token,
-the one before it, and the two together. The part within the
+the one before, the one before that, and the last two together. The part within the
 class is the token's smoothed frequency. Frequent tokens are classes of their own; the
 others are grouped by how they begin, so a word never seen before has a class too.
 
@@ -27,10 +27,15 @@ from pyspark.sql import functions as F
 
 from credere.llm.common import saved
 
-#: Frequent tokens with a class of their own, and classes for the rest (a power of two).
-OWN_CLASSES, SHARED_CLASSES = 16, 32
+#: Frequent tokens with a class of their own, and classes for the rest.
+OWN_CLASSES, SHARED_CLASSES = 24, 40
 CLASSES = OWN_CLASSES + SHARED_CLASSES
-FEATURE_BITS = 14
+#: The lowest bits of a token's hash, which hold its shared class.
+CLASS_BITS = 63
+#: The weight table has a row for so many training tokens, in powers of two between these bounds. A row
+#: takes 256 bytes, so the largest table takes 64 MB; a task holds two, the driver up to four.
+TOKENS_PER_ROW = 256
+MIN_FEATURE_BITS, MAX_FEATURE_BITS = 14, 18
 #: Words whose counts go to every task.
 COMMON_WORDS = 400_000
 ROUNDS = 2
@@ -42,7 +47,7 @@ RATE = 0.5
 END = b"\xff"
 _LOWER = bytes(i + 32 if 65 <= i < 91 else i for i in range(256))
 _GAPS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
+_ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 #: A number for each byte, 0 for white space.
 _LETTERS = np.where(_GAPS, np.uint64(0), np.random.default_rng(1).integers(1, 2**64, 256, np.uint64))
 
@@ -72,15 +77,14 @@ def tokens_of(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.add.reduceat(_LETTERS[letters] * up[: len(raw)], first) * down[first]
     third = np.where(gaps[first + 1], np.uint64(0), _LETTERS[letters[first + 2]])
     start = _LETTERS[letters[first]] * _ODD[0] + _LETTERS[letters[first + 1]] * _ODD[1] + third * _ODD[2]
-    shared = np.uint64(SHARED_CLASSES - 1)
-    hashes = (hashes & ~shared) | (start >> np.uint64(32) & shared)
+    hashes = (hashes & ~np.uint64(CLASS_BITS)) | (start >> np.uint64(32)) % np.uint64(SHARED_CLASSES)
     after = np.flatnonzero(letters[first] == END[0]) + 1
     return hashes.view(np.int64), np.append(0, after[:-1])
 
 
 @dataclass
 class Model:
-    """Everything that scoring needs besides the rare words; its size doesn't grow with the corpus."""
+    """Everything that scoring needs besides the rare words; its size has an upper bound for any corpus."""
 
     own: np.ndarray  # hashes of the leading words, the most frequent first
     hashes: np.ndarray  # common words, ascending
@@ -90,9 +94,12 @@ class Model:
     types: int
     weights: np.ndarray
 
+    def contexts(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return contexts(hashes, starts, (len(self.weights) - 1).bit_length() - 1)
+
     def kinds(self, hashes: np.ndarray) -> np.ndarray:
         """The class of each token."""
-        kinds = OWN_CLASSES + (hashes & (SHARED_CLASSES - 1))
+        kinds = OWN_CLASSES + (hashes & CLASS_BITS)
         for kind, word in enumerate(self.own):
             kinds[hashes == word] = kind
         return kinds
@@ -106,13 +113,18 @@ class Model:
         return np.where(self.hashes[at] == words, self.counts[at], -1)[places]
 
 
-def contexts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def feature_bits(tokens: int) -> int:
+    """The weight table for so many training tokens has two to this power rows."""
+    return min(max((tokens // TOKENS_PER_ROW).bit_length(), MIN_FEATURE_BITS), MAX_FEATURE_BITS)
+
+
+def contexts(hashes: np.ndarray, starts: np.ndarray, bits: int) -> np.ndarray:
     """For each feature the row of the weight table that it has at each token."""
     place = np.arange(len(hashes)) - np.repeat(starts, np.diff(np.append(starts, len(hashes))))
     own = hashes.view(np.uint64)
-    last, skipped = (np.where(place >= k, np.roll(own, k), np.uint64(k)) for k in (1, 2))
-    mixed = (last * _ODD[0], skipped * _ODD[1], (last * _ODD[2] + skipped) * _ODD[0])
-    return np.stack([(x >> np.uint64(64 - FEATURE_BITS)).astype(np.uint16) for x in mixed])
+    last, second, third = (np.where(place >= k, np.roll(own, k), np.uint64(k)) for k in (1, 2, 3))
+    mixed = (last * _ODD[0], second * _ODD[1], third * _ODD[2], (last * _ODD[3] + second) * _ODD[0])
+    return np.stack([(x >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.uint32) for x in mixed])
 
 
 def class_logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -204,16 +216,17 @@ def _untrained(counts: DataFrame) -> tuple[Model, DataFrame]:
     common = counts.where(size >= least).toPandas().sort_values(["n", "hash"], ascending=[False, True])
     leading = common.iloc[:OWN_CLASSES]
     own = leading["hash"].to_numpy(np.int64)
-    kind = F.col("hash").bitwiseAND(SHARED_CLASSES - 1) + OWN_CLASSES
+    kind = F.col("hash").bitwiseAND(CLASS_BITS) + OWN_CLASSES
     shared = counts.where(~F.col("hash").isin(own.tolist())).groupBy(kind.cast("int").alias("kind")).agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
     class_sizes = np.ones(CLASSES)
     class_sizes[: len(own)] += leading["n"].to_numpy() + 1
     class_sizes[shared["kind"]] += shared["n"] + shared["types"]
     common = common.sort_values("hash")
+    tokens = int(leading["n"].sum() + shared["n"].sum())
     return Model(
         own, common["hash"].to_numpy(np.int64), common["n"].to_numpy(np.int64), class_sizes,
-        int(leading["n"].sum() + shared["n"].sum()), int(len(own) + shared["types"].sum()),
-        np.zeros(((1 << FEATURE_BITS) + 1, CLASSES), np.float32)), counts.where(size < least)
+        tokens, int(len(own) + shared["types"].sum()),
+        np.zeros(((1 << feature_bits(tokens)) + 1, CLASSES), np.float32)), counts.where(size < least)
 
 
 def train_round(texts: DataFrame, model: Model) -> np.ndarray:
@@ -224,7 +237,7 @@ def train_round(texts: DataFrame, model: Model) -> np.ndarray:
         weights, done = model.weights.copy(), 0
         seen = np.ones(len(weights), np.float32)
         for _, hashes, starts in _chunks(batches):
-            rows, kinds = contexts(hashes, starts), model.kinds(hashes)
+            rows, kinds = model.contexts(hashes, starts), model.kinds(hashes)
             for at in range(0, len(hashes), STEP_TOKENS):
                 descend(weights, seen, rows[:, at : at + STEP_TOKENS], kinds[at : at + STEP_TOKENS])
             done += len(hashes)
@@ -263,7 +276,7 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sizes = np.log10(model.class_sizes)
         for part, hashes, starts in _chunks(batches):
-            kinds, counts, rows = model.kinds(hashes), model.frequencies(hashes), contexts(hashes, starts)
+            kinds, counts, rows = model.kinds(hashes), model.frequencies(hashes), model.contexts(hashes, starts)
             steps = (slice(at, at + STEP_TOKENS) for at in range(0, len(kinds), STEP_TOKENS))
             gained = np.concatenate([class_log_probs(model.weights, rows[:, x], kinds[x]) for x in steps]) - sizes[kinds]
             ends = np.append(starts[1:], len(hashes))
