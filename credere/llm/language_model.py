@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -95,7 +95,7 @@ class Model:
     weights: np.ndarray
 
     def contexts(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return contexts(hashes, starts, (len(self.weights) - 1).bit_length() - 1)
+        return contexts(hashes, starts, len(self.weights).bit_length() - 1)
 
     def kinds(self, hashes: np.ndarray) -> np.ndarray:
         """The class of each token."""
@@ -230,30 +230,38 @@ def _untrained(counts: DataFrame) -> tuple[Model, DataFrame]:
 
 
 def train_round(texts: DataFrame, model: Model) -> np.ndarray:
-    """New weights: every task descends from the model's weights on its own texts; the mean counts."""
-    share = 1024
+    """New weights: every task descends from the model's weights on its own texts; the mean change counts.
+
+    Changes travel as 16-bit floats, which halves what the tasks send. Tasks get neither word counts
+    nor weights that are all zero.
+    """
+    share, shape = 1024, model.weights.shape
+    before = model.weights if model.weights.any() else np.zeros((1, CLASSES), np.float32)
+    bare = replace(model, hashes=None, counts=None, weights=before)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights, done = model.weights.copy(), 0
+        start, done = np.broadcast_to(bare.weights, shape), 0
+        weights = start.copy()
         seen = np.ones(len(weights), np.float32)
         for _, hashes, starts in _chunks(batches):
-            rows, kinds = model.contexts(hashes, starts), model.kinds(hashes)
+            rows, kinds = contexts(hashes, starts, shape[0].bit_length() - 1), bare.kinds(hashes)
             for at in range(0, len(hashes), STEP_TOKENS):
                 descend(weights, seen, rows[:, at : at + STEP_TOKENS], kinds[at : at + STEP_TOKENS])
             done += len(hashes)
         if done:
             for at in range(0, len(weights), share):
-                yield pd.DataFrame({"at": [at], "tokens": [done], "weights": [weights[at : at + share].tobytes()]})
+                change = weights[at : at + share] - start[at : at + share]
+                yield pd.DataFrame({"at": [at], "tokens": [done], "change": [change.astype(np.float16).tobytes()]})
 
     def mean(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(w, np.float32) * np.float64(n) for w, n in zip(part["weights"], part["tokens"]))
-        return pd.DataFrame({"at": part["at"].iloc[:1], "weights": [(total / part["tokens"].sum()).astype(np.float32).tobytes()]})
+        total = sum(np.frombuffer(x, np.float16) * np.float64(n) for x, n in zip(part["change"], part["tokens"]))
+        return pd.DataFrame({"at": part["at"].iloc[:1], "change": [(total / part["tokens"].sum()).astype(np.float32).tobytes()]})
 
-    learned = texts.mapInPandas(learn, "at int, tokens long, weights binary")
+    learned = texts.mapInPandas(learn, "at int, tokens long, change binary")
     weights = model.weights.copy()
-    for row in learned.groupBy("at").applyInPandas(mean, "at int, weights binary").collect():
-        part = np.frombuffer(row["weights"], np.float32).reshape(-1, CLASSES)
-        weights[row["at"] : row["at"] + len(part)] = part
+    for row in learned.groupBy("at").applyInPandas(mean, "at int, change binary").collect():
+        part = np.frombuffer(row["change"], np.float32).reshape(-1, CLASSES)
+        weights[row["at"] : row["at"] + len(part)] += part
     return weights
 
 
