@@ -8,7 +8,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credere.llm import language_model, line_dedup, main_text, mixing, near_dedup, packing, quality, token_files, toxicity, vector_search
+from credere.llm import (
+    byte_pairs,
+    language_model,
+    line_dedup,
+    main_text,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    token_alignment,
+    token_files,
+    toxicity,
+    vector_search,
+    whitening,
+)
 from credere.llm.common import crc_bucket, read
 from credere.sources.tables import checkpoint_dir
 
@@ -77,3 +91,43 @@ def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every web page."""
     found = main_text.with_main_text(read(spark, root, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def _tokenizer_file(name: str, tokenizer_dir: str | None) -> bytes:
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document, decode its ids again, and return digests of both."""
+    definition = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir).decode()
+    encoded = read(spark, root, "documents").select("doc_id", byte_pairs.encode_texts(F.col("text"), definition).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", byte_pairs.decode_ids(F.col("ids"), definition).alias("decoded"))
+    written = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(written, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 16 strongest principal components, each scaled to unit variance."""
+    vectors = whitening.whole_vectors(read(spark, root, "embeddings").select("vec_id", "embedding"))
+    distinct = whitening.distinct_vectors(vectors)
+    fitted = whitening.fit(distinct, components=16)
+    error = whitening.identity_error(distinct, fitted)
+    whitened = vectors.select("vec_id", whitening.whiten(F.col("whole"), fitted).alias("w"))
+    return whitened.select("vec_id", "w.deviation", F.posexplode("w.values").alias("position", "whitened")).select(
+        "vec_id", (F.col("position") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.element_at(F.lit(fitted.explained).cast("array<double>"), F.col("position") + 1).alias("explained"),
+        F.lit(error).alias("identity_error"))
+
+
+def token_alignments(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual its links are."""
+    definition = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir).decode()
+    model = _tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    found = read(spark, root, "documents").select("doc_id", token_alignment.align_tokens(F.col("text"), definition, model).alias("x"))
+    digest = F.when(F.col("x.groups") == "", "").otherwise(F.sha2("x.groups", 256))
+    aligned = found.select(
+        "doc_id", "x.n_a", "x.n_b", "x.n_groups", "x.n_links", digest.alias("groups_sha256"), "x.pairs", "x.times")
+    return token_alignment.with_link_counts(aligned)
