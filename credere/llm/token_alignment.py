@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from array import array
 from collections import Counter
-from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -27,11 +26,13 @@ from pyspark.sql import functions as F
 from credere.functions.joins import broadcast_if_small
 from credere.llm.byte_pairs import byte_alphabet
 from credere.llm.common import unused
-from credere.llm.words import Remembered, parts_of
+from credere.llm.words import MAX_LENGTH, MAX_REMEMBERED, parts_of
 from credere.sources.tables import checkpoint_dir
 
 #: Most pairs of ids that are broadcast; each of them makes up more than this part of all links.
 MAX_BROADCAST_PAIRS = 250_000
+#: Texts whose new words are looked at together.
+TEXTS_AT_ONCE = 200
 
 ALIGNMENT = (
     "struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups: string, "
@@ -40,39 +41,38 @@ ALIGNMENT = (
 
 
 class Aligned(NamedTuple):
-    """The groups of a part of a text, as text, and how often each pair of ids is linked in it."""
+    """The groups of a part of a text, written out, and its linked pairs, each followed by how often it is linked."""
 
     n_a: int
     n_b: int
     n_groups: int
     groups: str
-    pairs: bytes
-    times: bytes
-
-
-def token_ends(spans: list[tuple[int, int]], lengths: list[int]) -> list[int]:
-    """Where each token ends, from its span in bytes, or from its own length where the span doesn't fit it."""
-    ends, at = [], 0
-    for (begin, end), length in zip(spans, lengths):
-        at = end if begin == at and end - begin == length else at + length
-        ends.append(at)
-    return ends
-
-
-def groups_of(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> list[tuple[list[int], list[int]]]:
-    """The tokens of both sides between places where both have a token end."""
-    groups = []
-    i = j = 0
-    while i < len(ids_a):
-        first_a, first_b = i, j
-        while ends_a[i] != ends_b[j]:
-            if ends_a[i] < ends_b[j]:
-                i += 1
-            else:
-                j += 1
-        i, j = i + 1, j + 1
-        groups.append((ids_a[first_a:i], ids_b[first_b:j]))
-    return groups
+    links: bytes
+
+
+def token_ends(spans: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where each token ends, in bytes: by its span where that fits the token, else by the tokens' own lengths."""
+    return np.where(spans[:, 1] - spans[:, 0] == lengths, spans[:, 1], np.cumsum(lengths))
+
+
+def written_out(groups: list[tuple[list[int], list[int]]]) -> Aligned:
+    links: list[int] = []
+    written = []
+    n_a = n_b = 0
+    for a, b in groups:
+        n_a, n_b = n_a + len(a), n_b + len(b)
+        if len(a) == len(b) == 1:
+            (i,), (j,) = a, b
+            links += (i << 32 | j, 1)
+            written.append(f"{i}|{j}")
+            continue
+        if len(a) * len(b) <= 64:
+            links += [x for i in a for j in b for x in (i << 32 | j, 1)]
+        else:
+            often = Counter(b).items()
+            links += [x for i, n in Counter(a).items() for j, m in often for x in (i << 32 | j, n * m)]
+        written.append(f"{str(a)[1:-1]}|{str(b)[1:-1]}".replace(" ", ""))
+    return Aligned(n_a, n_b, len(groups), ";".join(written), array("q", links).tobytes())
 
 
 class Aligner:
@@ -86,55 +86,77 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=model)
         to_byte = {c: i for i, c in enumerate(byte_alphabet())}
-        self.bytes_a = {i: bytes(to_byte[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
+        vocabulary = self.a.get_vocab(with_added_tokens=False)
+        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.bytes_a[i] = bytes(to_byte[c] for c in token)
         self.bytes_b = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
-        self.parts = Remembered(self._align)
+        self.length_a, self.length_b = (np.array([len(x) for x in side]) for side in (self.bytes_a, self.bytes_b))
+        # What was met lately, and before that: words that return are kept, the many that never do are dropped.
+        self.known: dict[str, Aligned | None] = {}
+        self.older: dict[str, Aligned | None] = {}
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _align(self, part: str) -> Aligned | None:
-        """Align a space followed by ``part``; None if one side's tokens don't spell it."""
-        text = " " + part
+    def align_parts(self, parts: list[str]) -> list[Aligned | None]:
+        """Align each part, with a space before it; None where the tokens of one side don't spell it."""
+        text = " " + " ".join(parts)
         raw = text.encode()
         found = self.a.encode(text, add_special_tokens=False)
-        ids_a, spans_a = found.ids, found.offsets
+        ids_a, spans_a = found.ids, np.array(found.offsets)
         if len(raw) > len(text):
-            place = [0, *accumulate(len(c.encode()) for c in text)]
-            spans_a = [(place[x], place[y]) for x, y in spans_a]
+            # From characters to bytes: a character starts at every byte that doesn't continue one.
+            starts = np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)
+            spans_a = np.append(starts, len(raw))[spans_a]
         # The second tokenizer adds the space itself and leaves it out of its spans. It has no tokens for an empty text.
-        pieces = [(x.id, x.begin + 1, x.end + 1) for x in self.b.encode(part, return_type="proto").pieces]
-        pieces = pieces or [(self.b.piece_to_id("▁"), 1, 1)]
-        ids_b, spans_b = [x for x, _, _ in pieces], [(0, pieces[0][2]), *((x, y) for _, x, y in pieces[1:])]
-        spelled_a, spelled_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if b"".join(spelled_a) != raw or b"".join(spelled_b) != raw:
-            return None
-        groups = groups_of(
-            ids_a, token_ends(spans_a, list(map(len, spelled_a))), ids_b, token_ends(spans_b, list(map(len, spelled_b))))
-        linked: Counter[int] = Counter()
-        for some_a, some_b in groups:
-            if len(some_a) == len(some_b) == 1:
-                linked[some_a[0] << 32 | some_b[0]] += 1
-            else:
-                often_b = Counter(some_b).items()
-                for x, n in Counter(some_a).items():
-                    for y, m in often_b:
-                        linked[x << 32 | y] += n * m
-        written = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-        return Aligned(len(ids_a), len(ids_b), len(groups), written, array("q", linked).tobytes(), array("q", linked.values()).tobytes())
-
-    def align(self, text: str) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
-        """The fields of ``ALIGNMENT`` for a space followed by ``text``."""
-        found = [self.parts[x] for x in parts_of(text)] if text else []
+        pieces = self.b.encode(text[1:], return_type="proto").pieces
+        ids_b = [x.id for x in pieces] or [self.b.piece_to_id("▁")]
+        ends = np.array([x.end for x in pieces] or [0]) + 1
+        spans_b = np.column_stack([np.append(0, ends[:-1]), ends])
+        if b"".join([self.bytes_a[i] for i in ids_a]) != raw or b"".join([self.bytes_b[i] for i in ids_b]) != raw:
+            return [None] if len(parts) == 1 else [x for part in parts for x in self.align_parts([part])]
+        ends_a, ends_b = token_ends(spans_a, self.length_a[ids_a]), token_ends(spans_b, self.length_b[ids_b])
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        upto_a, upto_b = np.searchsorted(ends_a, cuts, "right").tolist(), np.searchsorted(ends_b, cuts, "right").tolist()
+        groups = [
+            (ids_a[i:j], ids_b[k:m]) for i, j, k, m in zip([0, *upto_a], upto_a, [0, *upto_b], upto_b)
+        ]
+        last = np.searchsorted(cuts, np.cumsum([len(part.encode()) + 1 for part in parts]), "right").tolist()
+        return [written_out(groups[i:j]) for i, j in zip([0, *last], last)]
+
+    def _learn(self, parts: set[str]) -> None:
+        if len(self.known) > MAX_REMEMBERED // 2:
+            self.older, self.known = self.known, {}
+        new = parts.difference(self.known)
+        self.known.update((x, self.older[x]) for x in new.intersection(self.older))
+        # Parts that white space ends or begins would run into the next one.
+        new.difference_update(self.older)
+        plain = [x for x in new if x and not x[0].isspace() and not x[-1].isspace()]
+        for at in range(0, len(plain), 200):
+            some = plain[at : at + 200]
+            self.known.update(zip(some, self.align_parts(some)))
+        self.known.update((x, self.align_parts([x])[0]) for x in new.difference(plain))
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
+        """The fields of ``ALIGNMENT`` for each text."""
+        split = [parts_of(x) if x else [] for x in texts]
+        self._learn(set().union(*split))
+        aligned = [self._of_parts([self.known[x] for x in parts]) for parts in split]
+        for x in [x for x in self.known.keys() & set().union(*split) if len(x) > MAX_LENGTH]:
+            del self.known[x]
+        return aligned
+
+    def _of_parts(self, found: list[Aligned | None]) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
         if not found or None in found:
             return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        n_a, n_b, n_groups, written, pairs, times = zip(*found)
-        pairs, where = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-        each = np.frombuffer(b"".join(times), np.int64)
-        totals = np.zeros(len(pairs), np.int64)
-        np.add.at(totals, where, each)
-        return sum(n_a), sum(n_b), sum(n_groups), int(each.sum()), ";".join(written), pairs, totals
+        n_a, n_b, n_groups, written, links = zip(*found)
+        pairs, each = np.frombuffer(b"".join(links), np.int64).reshape(-1, 2).T
+        pairs, where = np.unique(pairs, return_inverse=True)
+        times = np.zeros(len(pairs), np.int64)
+        np.add.at(times, where, each)
+        return sum(n_a), sum(n_b), sum(n_groups), int(each.sum()), ";".join(written), pairs, times
 
 
 _loaded: dict[tuple[str, bytes], Aligner] = {}
@@ -166,7 +188,9 @@ def align_tokens(text: Column, definition: str, model: bytes) -> Column:
     @F.arrow_udf(ALIGNMENT)
     def aligned(texts: pa.Array) -> pa.Array:
         aligner = _aligner(definition, model)
-        rows = [aligner.align(x or "") for x in texts.to_pylist()]
+        rows = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            rows += aligner.align([x or "" for x in texts[at : at + TEXTS_AT_ONCE].to_pylist()])
         n_a, n_b, n_groups, n_links, groups, pairs, times = zip(*rows) if rows else [()] * 7
         counts = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, n_links)]
         return pa.StructArray.from_arrays(

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from typing import Generic, TypeVar
 
 #: Parts that a Python worker remembers, and the longest that it remembers.
-MAX_REMEMBERED, MAX_LENGTH = 500_000, 64
+MAX_REMEMBERED, MAX_LENGTH = 600_000, 64
 
 _AFTER_WORD = re.compile(r"(?<=\S) ")
 _AFTER_SPACE = re.compile(r"\s ")
@@ -24,16 +24,24 @@ def parts_of(text: str) -> list[str]:
 
 
 class Remembered(dict, Generic[T]):
-    """What ``find`` returns for a part, remembered for short parts."""
+    """What ``find`` returns for a part, remembered for short parts that were met lately.
+
+    Most distinct words of a large corpus never return. So once half the room is used, only
+    those of the earlier half that are met again are kept.
+    """
 
     def __init__(self, find: Callable[[str], T]):
         super().__init__()
         self.find = find
+        self.older: dict[str, T] = {}
 
     def __missing__(self, part: str) -> T:
-        found = self.find(part)
+        found = self.older.get(part)
+        if found is None:
+            found = self.find(part)
         if len(part) <= MAX_LENGTH:
-            if len(self) >= MAX_REMEMBERED:
+            if len(self) >= MAX_REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[part] = found
         return found
