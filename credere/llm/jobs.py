@@ -126,8 +126,8 @@ def token_alignments(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """How the tokens of two tokenizers correspond in every document, and how usual its links are."""
     definition = _tokenizer_file("byte_bpe_50k.json", tokenizer_dir).decode()
     model = _tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    found = read(spark, root, "documents").select("doc_id", token_alignment.align_tokens(F.col("text"), definition, model).alias("x"))
-    digest = F.when(F.col("x.groups") == "", "").otherwise(F.sha2("x.groups", 256))
-    aligned = found.select(
-        "doc_id", "x.n_a", "x.n_b", "x.n_groups", "x.n_links", digest.alias("groups_sha256"), "x.pairs", "x.times")
+    found = token_alignment.align_tokens(read(spark, root, "documents").select("doc_id", "text"), definition, model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = found.select("doc_id", "alignment.*").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times")
     return token_alignment.with_link_counts(aligned)

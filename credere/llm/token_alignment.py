@@ -15,22 +15,26 @@ from __future__ import annotations
 
 from array import array
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from credere.functions.joins import broadcast_if_small
 from credere.llm.byte_pairs import byte_alphabet
 from credere.llm.common import unused
-from credere.llm.words import MAX_LENGTH, MAX_REMEMBERED, parts_of
+from credere.llm.words import MAX_LENGTH, parts_of
 from credere.sources.tables import checkpoint_dir
 
 #: Most pairs of ids that are broadcast; each of them makes up more than this part of all links.
 MAX_BROADCAST_PAIRS = 250_000
+#: Words whose alignment a Python worker remembers.
+MAX_REMEMBERED = 300_000
 #: Texts whose new words are looked at together.
 TEXTS_AT_ONCE = 200
 
@@ -175,29 +179,31 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
 
 
-def align_tokens(text: Column, definition: str, model: bytes) -> Column:
-    """How the tokens of two tokenizers cover each text, as a struct (``ALIGNMENT``).
+def align_tokens(docs: DataFrame, definition: str, model: bytes, text: str = "text") -> DataFrame:
+    """Add the struct column ``alignment`` (``ALIGNMENT``): how the tokens of two tokenizers cover each text.
 
     Both encode a space followed by the whole text; strings of special tokens are plain
     text. ``groups`` reads ``a1,a2|b1;a3|b2,b3``. ``pairs`` holds each linked pair of ids
     once, as ``a * 2**32 + b``, and ``times`` how often it is linked. A text that is
     missing, empty, or not spelled out exactly by the tokens of both has zeros, an empty
-    ``groups`` and no pairs.
+    ``groups`` and no pairs. All rows and columns stay; if ``alignment`` is taken, the new
+    column gets an underscore.
     """
+    (name,) = unused(docs, "alignment")
+    at = docs.columns.index(text)
 
-    @F.arrow_udf(ALIGNMENT)
-    def aligned(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definition, model)
-        rows = []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            rows += aligner.align([x or "" for x in texts[at : at + TEXTS_AT_ONCE].to_pylist()])
-        n_a, n_b, n_groups, n_links, groups, pairs, times = zip(*rows) if rows else [()] * 7
-        counts = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, n_links)]
-        return pa.StructArray.from_arrays(
-            [*counts, pa.array(groups, pa.string()), _lists(pairs), _lists(times)],
-            names=["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
-
-    return aligned(text)
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(start, TEXTS_AT_ONCE)
+                *counts, groups, pairs, times = zip(*aligner.align([x or "" for x in some.column(at).to_pylist()]))
+                found = pa.StructArray.from_arrays(
+                    [*(pa.array(x, pa.int64()) for x in counts), pa.array(groups, pa.string()), _lists(pairs), _lists(times)],
+                    names=["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
+                yield pa.RecordBatch.from_arrays([*some.columns, found], names=[*docs.columns, name])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, DataType.fromDDL(ALIGNMENT))]))
 
 
 def with_link_counts(rows: DataFrame, pairs: str = "pairs", times: str = "times", max_broadcast: int = MAX_BROADCAST_PAIRS) -> DataFrame:

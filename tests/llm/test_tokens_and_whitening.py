@@ -111,7 +111,7 @@ def test_alignment_equals_a_plain_one(spark, texts, definition, max_broadcast):
         )
         for i, text in enumerate(groups)
     )
-    aligned = texts.select("id", "row", token_alignment.align_tokens(F.col("text"), definition, model).alias("x")).select("id", "row", "x.*")
+    aligned = token_alignment.align_tokens(texts, definition, model).select("id", "row", "alignment.*")
     found = token_alignment.with_link_counts(aligned, max_broadcast=max_broadcast).select(
         "id", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum", "row")
     assert Counter(map(tuple, found.collect())) == expected
