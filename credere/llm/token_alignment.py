@@ -190,7 +190,8 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, text: str = "te
     column gets an underscore.
     """
     (name,) = unused(docs, "alignment")
-    at = docs.columns.index(text)
+    names = [*docs.columns, name]
+    at = names.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definition, model)
@@ -201,7 +202,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, text: str = "te
                 found = pa.StructArray.from_arrays(
                     [*(pa.array(x, pa.int64()) for x in counts), pa.array(groups, pa.string()), _lists(pairs), _lists(times)],
                     names=["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
-                yield pa.RecordBatch.from_arrays([*some.columns, found], names=[*docs.columns, name])
+                yield pa.RecordBatch.from_arrays([*some.columns, found], names=names)
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, DataType.fromDDL(ALIGNMENT))]))
 
