@@ -157,7 +157,8 @@ def vintage_delinquency(accounts: DataFrame, snapshots: DataFrame) -> DataFrame:
     return agg.withColumn("rate_pct", pct_half_up(F.col("accounts_30_plus"), F.col("accounts_reporting")))
 
 
-def _severity(status: Column) -> Column:
+def status_rank(status: Column) -> Column:
+    """0 for Current up to 3 for 90+; null for any other status."""
     expr = None
     for i, s in enumerate(STATUS_ORDER):
         expr = F.when(status == s, F.lit(i)) if expr is None else expr.when(status == s, F.lit(i))
@@ -170,7 +171,7 @@ def account_delinquency_summary(snapshots: DataFrame) -> DataFrame:
     labels = F.array(*[F.lit(s) for s in STATUS_ORDER])
     agg = resolved.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("months_reported"),
-        F.max(_severity(F.col("delinquency_status"))).alias("__worst"),
+        F.max(status_rank(F.col("delinquency_status"))).alias("__worst"),
         F.count_if(F.col("delinquency_status").isin(DELINQUENT)).alias("months_delinquent"),
         F.max("snapshot_date").alias("latest_date"),
         F.max_by(F.struct("delinquency_status"), F.col("snapshot_date")).alias("__latest"),
@@ -187,6 +188,26 @@ def account_delinquency_summary(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def delinquency_episodes(snapshots: DataFrame) -> DataFrame:
+    """Every spell of delinquency of each account: its dates, length, worst status, and when it was cured.
+
+    Only a Current row ends a spell; missing months and rows without a standard
+    status don't. The rows of a spell and the Current row that ends it have the
+    same number of Current rows before them. An account has one row a date here,
+    so none is too large for a task.
+    """
+    resolved = resolve_snapshot_restatements(snapshots).withColumn("rank", status_rank(F.col("delinquency_status")))
+    rows = resolved.where(F.col("account_id").isNotNull() & F.col("rank").isNotNull()).select("account_id", "snapshot_date", "rank")
+    before = Window.partitionBy("account_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+    cured = F.coalesce(F.sum((F.col("rank") == 0).cast("int")).over(before), F.lit(0))
+    late = F.when(F.col("rank") > 0, F.col("snapshot_date"))
+    labels = F.array(*map(F.lit, STATUS_ORDER))
+    return rows.withColumn("cured_before", cured).groupBy("account_id", "cured_before").agg(
+        F.min(late).alias("start_date"), F.max(late).alias("last_date"), F.count(late).alias("months_reported"),
+        F.get(labels, F.max("rank")).alias("worst_status"), F.max(F.when(F.col("rank") == 0, F.col("snapshot_date"))).alias("cured_date"),
+    ).where(F.col("months_reported") > 0).drop("cured_before")
+
+
 def roll_rate_projection(snapshots: DataFrame, horizon: int = 6) -> DataFrame:
     """Project the status mix ``horizon`` months ahead by repeatedly applying the observed roll rates.
 

@@ -45,6 +45,14 @@ def assign_pd(applications: DataFrame, bands: DataFrame, pd_by_tier: dict[str, s
     )
 
 
+def latest_banded_application(applications: DataFrame, bands: DataFrame) -> DataFrame:
+    """``applicant_id, risk_tier`` of each applicant's last banded application (then the greatest id, then the lowest band)."""
+    tiers = bands.select("min_score", "max_score", F.struct("fico_band_id", "risk_tier").alias("risk_tier"))
+    banded = assign_risk_tier(applications.where(F.col("applicant_id").isNotNull()), tiers)
+    last = F.struct("application_date", "application_id", -F.col("risk_tier.fico_band_id"))
+    return banded.groupBy("applicant_id").agg(F.max_by("risk_tier.risk_tier", last).alias("risk_tier"))
+
+
 def portfolio_risk_view(
     accounts: DataFrame,
     applications: DataFrame,

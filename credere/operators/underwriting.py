@@ -303,3 +303,30 @@ def decision_mix_by_month(applications: DataFrame) -> DataFrame:
     return monthly.withColumn(
         "share_pct", pct_half_up(F.col("applications"), F.sum("applications").over(per_month))
     )
+
+
+def score_mix_drift(applications: DataFrame, bands: DataFrame, baseline_months: int = 12, smallest_share: float = 0.0001) -> DataFrame:
+    """Population stability index of each later month's risk-tier mix against that of the first months.
+
+    The index adds up (share - baseline share) x ln(share / baseline share) over
+    the tiers, with ``smallest_share`` in place of 0. It is 0 for equal mixes and
+    usually taken as a warning from 0.1 and as a shift from 0.25.
+    """
+    # The policy names a handful of tiers.
+    tiers = [r[0] for r in bands.select("risk_tier").distinct().sort("risk_tier").collect()]
+    banded = assign_risk_tier(applications.select("fico_score", "application_date"), bands)
+    monthly = banded.groupBy(F.trunc("application_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("applications"), *[F.count_if(F.col("risk_tier") == t).alias(f"in_{i}") for i, t in enumerate(tiers)])
+    # One row per month reaches this window.
+    every = Window.partitionBy(F.lit(1))
+    first = F.col("month") < F.add_months(F.min("month").over(every), baseline_months)
+    base = {c: F.sum(F.when(first, F.col(c))).over(every) for c in monthly.columns[1:]}
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.when(part == 0, F.lit(smallest_share)).otherwise(part / whole)
+
+    drift = F.lit(0.0)
+    for i in range(len(tiers)):
+        now, then = share(F.col(f"in_{i}"), F.col("applications")), share(base[f"in_{i}"], base["applications"])
+        drift = drift + (now - then) * F.ln(now / then)
+    return monthly.select("month", "applications", drift.alias("drift"), first.alias("baseline")).where(~F.col("baseline")).drop("baseline")

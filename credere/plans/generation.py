@@ -1,8 +1,8 @@
 """Jobs that seed policy and generate stand-in portfolios into a table store.
 
-New rows are first stored on their own (``<table>_added``) and then appended
-by replacing the table with its old rows plus the stored new ones, so the ids
-of the new rows cannot shift while the append happens and a stopped run
+A table that the store lacks starts from the files under ``root``, which are
+neither copied nor changed. New rows are appended as files of their own, and
+later steps read them from there, so their ids cannot shift and a stopped run
 leaves the table as it was.
 """
 
@@ -18,38 +18,47 @@ from credere.operators import underwriting as U
 from credere.sources.policy import standard_bands, standard_rules
 from credere.sources.schema import SCHEMAS, TABLES
 from credere.sources.store import TableStore
-from credere.sources.tables import conform, new_store, read_table
+from credere.sources.tables import conform, new_store, read_table, table_path
 
 # Defaults of the generating jobs when run without parameters.
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
 DEFAULT_SEED = 42
 DEFAULT_N = 500
+DEFAULT_CUT = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 
 
 def stored_or_source(spark: SparkSession, root: str, store: TableStore, name: str) -> DataFrame:
-    """The store's table ``name``, first copied from ``root`` when the store has none."""
+    """The store's table ``name``, which starts as the one under ``root`` when the store has none."""
     if not store.exists(name):
-        store.replace(name, read_table(spark, root, name))
+        store.adopt(name, table_path(root, name))
     return store.read(name, SCHEMAS[name])
 
 
-def append(store: TableStore, name: str, new_rows: DataFrame, run: str) -> DataFrame:
-    """Append ``new_rows`` to table ``name``; returns the stored new rows."""
-    added = f"{name}_added"
-    store.write_segment(added, run, conform(new_rows, name))
-    stored_new = store.spark.read.schema(SCHEMAS[name]).parquet(store.segment_path(added, run))
-    old = store.read(name, SCHEMAS[name]) if store.exists(name) else stored_new.limit(0)
-    store.replace(name, old.unionByName(stored_new))
-    return stored_new
+def append(store: TableStore, name: str, new_rows: DataFrame) -> DataFrame:
+    """Append ``new_rows``; columns that they lack take their default, or null. Returns the stored new rows."""
+    path = store.append(name, conform(new_rows, name))
+    return store.spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def _run_id() -> str:
-    return f"run-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+def append_rows_into(spark: SparkSession, root: str, store: TableStore, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    """Append the transactions ingested from ``cut`` on, as a partner delivers them: without label and arrival time.
+
+    Returns the whole table. The rows before ``cut`` are stored first, unchanged.
+    """
+    feed = read_table(spark, root, "card_transactions")
+    store.replace("card_transactions", feed.where(F.col("ingested_at") < F.lit(cut)))
+    late = feed.where(F.coalesce(F.col("ingested_at") >= F.lit(cut), F.lit(True)))
+    append(store, "card_transactions", late.drop("fraud_flag", "ingested_at"))
+    return store.read("card_transactions", SCHEMAS["card_transactions"])
+
+
+def append_rows(spark: SparkSession, root: str) -> DataFrame:
+    return append_rows_into(spark, root, TableStore(spark, new_store(spark, "append_rows")))
 
 
 def seed_fico_bands_into(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
     existing = stored_or_source(spark, root, store, "fico_bands")
-    return append(store, "fico_bands", standard_bands(spark, existing), _run_id())
+    return append(store, "fico_bands", standard_bands(spark, existing))
 
 
 def seed_fico_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +67,7 @@ def seed_fico_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def seed_decision_rules_into(spark: SparkSession, root: str, store: TableStore, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     existing = stored_or_source(spark, root, store, "decision_rules")
-    return append(store, "decision_rules", standard_rules(spark, as_of, existing), _run_id())
+    return append(store, "decision_rules", standard_rules(spark, as_of, existing))
 
 
 def seed_decision_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +78,7 @@ def generate_applicants_into(
     spark: SparkSession, root: str, store: TableStore, n: int = DEFAULT_N, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     existing = stored_or_source(spark, root, store, "applicants")
-    return append(store, "applicants", G.generate_applicants(spark, n, seed, existing), _run_id())
+    return append(store, "applicants", G.generate_applicants(spark, n, seed, existing))
 
 
 def generate_applicants(spark: SparkSession, root: str) -> DataFrame:
@@ -109,30 +118,29 @@ def build_portfolio_into(
     Each step reads what the previous one stored, so later steps never
     recompute earlier draws. Returns the number of rows made per table.
     """
-    run = _run_id()
     made: dict[str, DataFrame] = {}
     bands = stored_or_source(spark, root, store, "fico_bands")
-    made["fico_bands"] = append(store, "fico_bands", standard_bands(spark, bands), run)
+    made["fico_bands"] = append(store, "fico_bands", standard_bands(spark, bands))
     rules = stored_or_source(spark, root, store, "decision_rules")
-    made["decision_rules"] = append(store, "decision_rules", standard_rules(spark, as_of, rules), run)
+    made["decision_rules"] = append(store, "decision_rules", standard_rules(spark, as_of, rules))
     people = stored_or_source(spark, root, store, "applicants")
-    made["applicants"] = append(store, "applicants", G.generate_applicants(spark, n, seed, people), run)
+    made["applicants"] = append(store, "applicants", G.generate_applicants(spark, n, seed, people))
 
     apps = stored_or_source(spark, root, store, "applications")
     fresh_apps = G.generate_applications(made["applicants"], as_of, seed, existing=apps)
     decided = U.apply_decisions(fresh_apps, made["decision_rules"])
-    made["applications"] = append(store, "applications", decided, run)
+    made["applications"] = append(store, "applications", decided)
 
     accounts = stored_or_source(spark, root, store, "accounts")
-    made["accounts"] = append(store, "accounts", G.originate_accounts(made["applications"], seed, accounts), run)
+    made["accounts"] = append(store, "accounts", G.originate_accounts(made["applications"], seed, accounts))
 
     snaps = stored_or_source(spark, root, store, "account_snapshots")
     made["account_snapshots"] = append(
-        store, "account_snapshots", G.generate_snapshots(made["accounts"], as_of, seed, existing=snaps), run
+        store, "account_snapshots", G.generate_snapshots(made["accounts"], as_of, seed, existing=snaps)
     )
     tx = stored_or_source(spark, root, store, "card_transactions")
     generated = G.generate_transactions(made["accounts"], as_of, seed, existing=tx)
-    made["card_transactions"] = append(store, "card_transactions", G.inject_fraud(generated, seed=seed), run)
+    made["card_transactions"] = append(store, "card_transactions", G.inject_fraud(generated, seed=seed))
 
     frames = [
         made[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

@@ -166,25 +166,42 @@ def underwrite_pending_applications(spark: SparkSession, root: str) -> DataFrame
 
 # ---------------------------------------------------------------- the six reports
 
-def portfolio_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    t = {n: read_table(spark, root, n) for n in TABLES}
+#: The columns that each report is sorted by when it is stored; amounts put the largest first.
+REPORT_ORDER = {
+    "approval_rate_by_tier": ["risk_tier"],
+    "exposure_by_tier": ["total_exposure"],
+    "delinquency_roll": ["account_id", "snapshot_date", "snapshot_id"],
+    "delinquency_distribution": ["delinquency_status"],
+    "fraud_anomalies": ["account_id", "transaction_date", "transaction_id"],
+    "expected_loss": ["expected_loss"],
+}
+LARGEST_FIRST = {"total_exposure", "expected_loss"}
+
+
+def reports_of(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six portfolio reports over the given tables."""
     return {
-        "approval_rate_by_tier": U.approval_rate_by_tier(t["applications"], t["fico_bands"]),
-        "exposure_by_tier": R.exposure_by_tier(t["accounts"], t["applications"], t["fico_bands"]),
-        "delinquency_roll": D.delinquency_roll(t["account_snapshots"]),
-        "delinquency_distribution": D.delinquency_distribution(t["account_snapshots"]),
-        "fraud_anomalies": FR.fraud_anomalies(t["card_transactions"]),
-        "expected_loss": R.expected_loss(t["accounts"], t["applications"], t["fico_bands"]),
+        "approval_rate_by_tier": U.approval_rate_by_tier(tables["applications"], tables["fico_bands"]),
+        "exposure_by_tier": R.exposure_by_tier(tables["accounts"], tables["applications"], tables["fico_bands"]),
+        "delinquency_roll": D.delinquency_roll(tables["account_snapshots"]),
+        "delinquency_distribution": D.delinquency_distribution(tables["account_snapshots"]),
+        "fraud_anomalies": FR.fraud_anomalies(tables["card_transactions"]),
+        "expected_loss": R.expected_loss(tables["accounts"], tables["applications"], tables["fico_bands"]),
     }
 
 
-def run_portfolio_reports_into(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
-    """Store the six portfolio reports (each replacing its earlier table) and count their rows."""
+def store_reports(store: TableStore, reports: dict[str, DataFrame]) -> list[tuple[str, DataFrame]]:
+    """Store each report sorted, replacing its earlier table: its files, in name order, hold its rows in order."""
     stored = []
-    for name, report in portfolio_reports(spark, root).items():
-        store.replace(name, report)
+    for name, report in reports.items():
+        store.replace(name, report.sort(REPORT_ORDER[name], ascending=[c not in LARGEST_FIRST for c in REPORT_ORDER[name]]))
         stored.append((name, store.read(name)))
-    return _counts(spark, stored, label="report_name")
+    return stored
+
+
+def run_portfolio_reports_into(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
+    """Store the six portfolio reports and count their rows."""
+    return _counts(spark, store_reports(store, reports_of({n: read_table(spark, root, n) for n in TABLES})), label="report_name")
 
 
 def run_portfolio_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -335,12 +352,14 @@ def _activity_version(store: TableStore) -> tuple[DataFrame | None, list[str]]:
     return totals, applied
 
 
-def upsert_activity_batch(store: TableStore, batch: DataFrame, accounts: DataFrame, segment: str) -> None:
+def upsert_activity_batch(store: TableStore, batch: DataFrame, segment: str) -> None:
     """Merge one batch's new distinct rows into the per-account running totals.
 
     Rows equal to a row applied before are exact copies and are left out, so a
     rerun, another cut of the feed or a batch that has grown adds just what is
-    new. The new rows are kept as a ``seen_transactions`` segment. The totals
+    new. Copies share their arrival time, so only seen rows from the batch's own
+    time span are read. Accounts not known yet are counted too, for when they
+    arrive. The new rows are kept as a ``seen_transactions`` segment. The totals
     and the list of applied segments are written together as one version: a
     segment that a stopped run left behind was not applied and is ignored.
     """
@@ -348,15 +367,15 @@ def upsert_activity_batch(store: TableStore, batch: DataFrame, accounts: DataFra
     spark = batch.sparkSession
     fresh = FR.dedupe_transactions(batch.select(*TX_COLUMNS))
     if applied:
-        seen = spark.read.schema(CARD_TRANSACTIONS).parquet(*applied)
+        span = fresh.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        during = F.col("ingested_at").isNull() | F.col("ingested_at").between(F.lit(span[0]), F.lit(span[1]))
+        seen = spark.read.schema(CARD_TRANSACTIONS).parquet(*applied).where(F.coalesce(during, F.lit(False)))
         fresh = fresh.alias("b").join(seen.alias("s"), _null_safe_all(fresh.alias("b"), seen.alias("s")), "left_anti")
     path = store.write_segment("seen_transactions", segment, fresh)
     fresh = spark.read.schema(CARD_TRANSACTIONS).parquet(path)
     if fresh.isEmpty():
         return
-    # Totals come first, so that a very active account reaches the join as one row.
-    known = accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct()
-    delta = TX.account_activity(fresh).join(known, "account_id", "left_semi")
+    delta = TX.account_activity(fresh)
     if previous is None:
         merged = delta
     else:
@@ -392,7 +411,7 @@ def account_activity_upsert_into(spark: SparkSession, root: str, store: TableSto
     feed = read_table(spark, root, "card_transactions")
     accounts = read_table(spark, root, "accounts")
     for start, end in ingestion_batches(feed, batches):
-        upsert_activity_batch(store, feed.where(_in_batch(start, end)), accounts, _batch_name(start, end))
+        upsert_activity_batch(store, feed.where(_in_batch(start, end)), _batch_name(start, end))
     return TX.activity_for_accounts(stored_activity(store), accounts)
 
 
@@ -404,5 +423,5 @@ def account_activity_upsert(spark: SparkSession, root: str) -> DataFrame:
     accounts = read_table(spark, root, "accounts")
     cuts = ingestion_batches(feed, 4)
     if cuts:
-        upsert_activity_batch(store, feed.where(_in_batch(*cuts[0])), accounts, _batch_name(*cuts[0]))
+        upsert_activity_batch(store, feed.where(_in_batch(*cuts[0])), _batch_name(*cuts[0]))
     return TX.activity_for_accounts(stored_activity(store), accounts)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from credere.operators import applicants as AP
+from credere.operators import borrowers as B
 from credere.operators import delinquency as D
 from credere.operators import fraud as FR
+from credere.operators import losses as L
 from credere.operators import quality as Q
 from credere.operators import risk as R
 from credere.operators import transactions as TX
@@ -267,3 +269,35 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_domains({n: read_raw(spark, root, n) for n in TABLES})
+
+
+def portfolio_loss_distribution(spark: SparkSession, root: str) -> DataFrame:
+    accounts, apps, bands = _t(spark, root, "accounts", "applications", "fico_bands")
+    return L.portfolio_loss_distribution(accounts, apps, bands)
+
+
+def delinquency_episodes(spark: SparkSession, root: str) -> DataFrame:
+    (snaps,) = _t(spark, root, "account_snapshots")
+    return D.delinquency_episodes(snaps)
+
+
+def score_mix_drift(spark: SparkSession, root: str) -> DataFrame:
+    apps, bands = _t(spark, root, "applications", "fico_bands")
+    return U.score_mix_drift(apps, bands)
+
+
+# ---------------------------------------------------------------- borrowers over time
+
+def tier_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    apps, accounts, bands = _t(spark, root, "applications", "accounts", "fico_bands")
+    return B.tier_transition_matrix(apps, accounts, bands)
+
+
+def pd_backtest(spark: SparkSession, root: str) -> DataFrame:
+    accounts, apps, bands, snaps = _t(spark, root, "accounts", "applications", "fico_bands", "account_snapshots")
+    return B.pd_backtest(accounts, apps, bands, snaps)
+
+
+def applicant_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    tables = _t(spark, root, "applicants", "applications", "accounts", "account_snapshots", "card_transactions", "fico_bands")
+    return B.applicant_risk_profile(*tables)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from credere.operators import delinquency, generate, quality
+from credere.operators import transactions as TX
 from credere.plans import loads
 from credere.sources.schema import CARD_TRANSACTIONS
 from credere.sources.store import TableStore
@@ -63,8 +64,6 @@ def test_a_grown_feed_is_loaded_to_its_end(spark, store, tmp_path):
 
 
 def test_activity_is_the_same_for_any_cut_growth_and_rerun(spark, store, tmp_path):
-    from credere.operators import transactions as TX
-
     accounts = spark.createDataFrame([(i, None, None, None, None, None) for i in (0, 1, 2, 9)],
                                      read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "accounts").schema)
     for count, batches in ((40, 1), (90, 1), (90, 4)):
@@ -76,6 +75,17 @@ def test_activity_is_the_same_for_any_cut_growth_and_rerun(spark, store, tmp_pat
         assert rows(found) == rows(TX.activity_for_accounts(TX.account_activity(tx.distinct()), accounts))
 
 
+def test_accounts_that_arrive_after_their_transactions_get_all_of_them(spark, store, tmp_path, sf0001):
+    tx = feed(spark, 30)
+    tx.write.parquet(str(tmp_path / "card_transactions.parquet"))
+    schema = read_table(spark, sf0001, "accounts").schema
+    early, late = (spark.createDataFrame([(i, None, None, None, None, None) for i in ids], schema) for ids in ([0], [0, 1, 2]))
+    early.write.parquet(str(tmp_path / "accounts.parquet"))
+    loads.account_activity_upsert_into(spark, str(tmp_path), store)
+    found = TX.activity_for_accounts(loads.stored_activity(store), late)
+    assert rows(found) == rows(TX.activity_for_accounts(TX.account_activity(tx.distinct()), late))
+
+
 def test_fraud_changes_exactly_n_rows_in_any_time_zone(spark):
     same_but_for_microseconds = [
         (1, 1, dt.date(2025, 1, 1), Decimal(10), "Food", False, START + dt.timedelta(microseconds=i)) for i in range(4)]
