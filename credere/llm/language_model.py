@@ -39,6 +39,8 @@ MIN_FEATURE_BITS, MAX_FEATURE_BITS = 14, 18
 #: Words whose counts go to every task.
 COMMON_WORDS = 400_000
 ROUNDS = 2
+#: Training tokens that a task has at least for each row of the weight table, as it sends the whole table.
+TOKENS_PER_SENT_ROW = 32
 #: Tokens in a gradient step, texts handled together, tokens counted together.
 STEP_TOKENS, CHUNK_TEXTS, COUNT_TOKENS = 4096, 100, 4_000_000
 RATE = 0.5
@@ -257,7 +259,9 @@ def train_round(texts: DataFrame, model: Model) -> np.ndarray:
         total = sum(np.frombuffer(x, np.float16) * np.float64(n) for x, n in zip(part["change"], part["tokens"]))
         return pd.DataFrame({"at": part["at"].iloc[:1], "change": [(total / part["tokens"].sum()).astype(np.float32).tobytes()]})
 
-    learned = texts.mapInPandas(learn, "at int, tokens long, change binary")
+    # Few large tasks, so that what they send stays in proportion to the texts however many files hold these.
+    tasks = math.ceil(model.tokens / ROUNDS / TOKENS_PER_SENT_ROW / shape[0])
+    learned = texts.coalesce(max(1, tasks)).mapInPandas(learn, "at int, tokens long, change binary")
     weights = model.weights.copy()
     for row in learned.groupBy("at").applyInPandas(mean, "at int, change binary").collect():
         part = np.frombuffer(row["change"], np.float32).reshape(-1, CLASSES)

@@ -1,6 +1,6 @@
 """Corpus-wide removal of repeated and nearly repeated lines.
 
-Two lines are alike when they are equal apart from case and outer white space, or
+Two lines are alike when they are equal apart from case and white space, or
 when one edit makes their words equal: a word replaced, inserted or deleted. Of lines that
 are alike, only the earliest stays; documents are ordered by id, lines by place.
 
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from credere.functions.joins import broadcast_if_small
 from credere.llm.common import saved, unused
 
-#: Shorter lines ("Yes.", "Chapter 2") repeat by nature and always stay.
+#: By default shorter lines ("Yes.", "Chapter 2") always stay, as they repeat by nature.
 MIN_WORDS = 4
-#: Shorter lines must be equal to count as alike, because one word is much of their content.
+#: By default shorter lines must be equal to count as alike, because one word is much of their content.
 MIN_WORDS_NEAR = 8
 #: Up to so many 64-bit keys are broadcast; more are joined by shuffle.
 MAX_BROADCAST_KEYS = 500_000
@@ -37,6 +37,14 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(line, " "), "")
 
 
+def _plain(line: Column) -> Column:
+    """A line in lower case, with one space between its words. Few lines need the pattern."""
+    odd = F.contains(line, F.lit("  "))
+    for gap in "\t\v\f\r":
+        odd = odd | F.contains(line, F.lit(gap))
+    return F.lower(F.trim(F.when(odd, F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")).otherwise(line)))
+
+
 def _end_keys(words: Column) -> Column:
     """Keys of the first and the last words of a line.
 
@@ -45,7 +53,7 @@ def _end_keys(words: Column) -> Column:
     isn't, the longer line has the keys of the shorter one too.
     """
     n = F.size(words)
-    length = F.pow(F.lit(2), F.floor(F.log2((n - 1) / 2))).cast("int")
+    length = F.when(n > 2, F.pow(F.lit(2), F.floor(F.log2((n - 1) / 2)))).otherwise(0).cast("int")
 
     def ends(k: Column) -> Column:
         return F.array(F.xxhash64(F.lit("first"), F.slice(words, 1, k)), F.xxhash64(F.lit("last"), F.slice(words, n - k + 1, k)))
@@ -102,10 +110,16 @@ def _near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     return found.select(F.when(F.col("a_at") < F.col("b_at"), F.col("b")).otherwise(F.col("a")).alias("h")).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, min_words_near: int = MIN_WORDS_NEAR,
+) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``removed_lines`` (named anew if taken),
     the places of those lines counted from 0.
 
+    Lines of fewer than ``min_words`` words always stay; those of fewer than
+    ``min_words_near`` only count as alike if they are equal. With 1 for both, every
+    line takes part in full.
+
     Every row stays. A text whose lines all occur earlier becomes empty; a missing
     text stays missing. Rows that repeat both id and text are one document and keep
     the same lines. Rows without an id come last in the order.
@@ -113,8 +127,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     removed, mark, key = unused(docs, "removed_lines", "document", "document_key")
     whole = F.struct(F.col(doc_id).isNull().alias("x"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
     split = docs.select(whole.alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    lines = split.select(F.struct("doc", "line_no").alias("at"), F.lower(F.trim("line")).alias("line")).withColumn("h", F.xxhash64("line"))
-    ends = F.when(F.size("words") >= MIN_WORDS_NEAR, _end_keys(F.col("words"))).when(F.size("words") >= MIN_WORDS, F.array())
+    lines = split.select(F.struct("doc", "line_no").alias("at"), _plain(F.col("line")).alias("line")).withColumn("h", F.xxhash64("line"))
+    ends = F.when(F.size("words") >= max(min_words_near, 1), _end_keys(F.col("words"))).when(F.size("words") >= max(min_words, 1), F.array())
     places = lines.select("at", "h", _words(F.col("line")).alias("words")).select("at", "h", ends.alias("ends"))
     # Short lines go after the grouping: a filter before it would split every line twice.
     firsts = saved(places.groupBy("h").agg(
