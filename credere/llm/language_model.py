@@ -33,7 +33,7 @@ CLASSES = OWN_CLASSES + SHARED_CLASSES
 #: The lowest bits of a token's hash, which hold its shared class.
 CLASS_BITS = 63
 #: The weight table has a row for so many training tokens, in powers of two between these bounds. A row
-#: takes 256 bytes, so the largest table takes 64 MB; a task holds two, the driver up to four.
+#: takes 256 bytes in use and 128 when sent, so the largest table takes 64 MB and 32 MB.
 TOKENS_PER_ROW = 256
 MIN_FEATURE_BITS, MAX_FEATURE_BITS = 14, 18
 #: Words whose counts go to every task.
@@ -228,22 +228,22 @@ def _untrained(counts: DataFrame) -> tuple[Model, DataFrame]:
     return Model(
         own, common["hash"].to_numpy(np.int64), common["n"].to_numpy(np.int64), class_sizes,
         tokens, int(len(own) + shared["types"].sum()),
-        np.zeros(((1 << feature_bits(tokens)) + 1, CLASSES), np.float32)), counts.where(size < least)
+        np.zeros(((1 << feature_bits(tokens)) + 1, CLASSES), np.float16)), counts.where(size < least)
 
 
 def train_round(texts: DataFrame, model: Model) -> np.ndarray:
     """New weights: every task descends from the model's weights on its own texts; the mean change counts.
 
-    Changes travel as 16-bit floats, which halves what the tasks send. Tasks get neither word counts
-    nor weights that are all zero.
+    Weights and changes travel as 16-bit floats, which halves what the tasks hold and send. Tasks get
+    neither word counts nor weights that are all zero.
     """
     share, shape = 1024, model.weights.shape
-    before = model.weights if model.weights.any() else np.zeros((1, CLASSES), np.float32)
+    before = model.weights if model.weights.any() else model.weights[:1]
     bare = replace(model, hashes=None, counts=None, weights=before)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         start, done = np.broadcast_to(bare.weights, shape), 0
-        weights = start.copy()
+        weights = start.astype(np.float32)
         seen = np.ones(len(weights), np.float32)
         for _, hashes, starts in _chunks(batches):
             rows, kinds = contexts(hashes, starts, shape[0].bit_length() - 1), bare.kinds(hashes)
@@ -262,11 +262,11 @@ def train_round(texts: DataFrame, model: Model) -> np.ndarray:
     # Few large tasks, so that what they send stays in proportion to the texts however many files hold these.
     tasks = math.ceil(model.tokens / ROUNDS / TOKENS_PER_SENT_ROW / shape[0])
     learned = texts.coalesce(max(1, tasks)).mapInPandas(learn, "at int, tokens long, change binary")
-    weights = model.weights.copy()
+    weights = model.weights.astype(np.float32)
     for row in learned.groupBy("at").applyInPandas(mean, "at int, change binary").collect():
         part = np.frombuffer(row["change"], np.float32).reshape(-1, CLASSES)
         weights[row["at"] : row["at"] + len(part)] += part
-    return weights
+    return weights.astype(np.float16)
 
 
 def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -286,11 +286,11 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
         model.weights = train_round(training.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k).select("text"), model)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sizes = np.log10(model.class_sizes)
+        sizes, weights = np.log10(model.class_sizes), model.weights.astype(np.float32)
         for part, hashes, starts in _chunks(batches):
             kinds, counts, rows = model.kinds(hashes), model.frequencies(hashes), model.contexts(hashes, starts)
             steps = (slice(at, at + STEP_TOKENS) for at in range(0, len(kinds), STEP_TOKENS))
-            gained = np.concatenate([class_log_probs(model.weights, rows[:, x], kinds[x]) for x in steps]) - sizes[kinds]
+            gained = np.concatenate([class_log_probs(weights, rows[:, x], kinds[x]) for x in steps]) - sizes[kinds]
             ends = np.append(starts[1:], len(hashes))
             yield pd.DataFrame({
                 "doc_id": part["doc_id"].to_numpy(), "learned": part["learned"].to_numpy(), "n_tokens": ends - starts,
