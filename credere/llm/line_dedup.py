@@ -105,7 +105,7 @@ def _near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     inserted = variants.where("not placed and not whole").join(variants.where("whole").select("key", F.col("h").alias("a")), "key")
     pairs = pairs.union(inserted.select("a", F.col("h").alias("b"))).where("a != b").distinct()
 
-    side = lambda name: candidates.select(F.col("h").alias(name), F.col("at").alias(f"{name}_at"), F.col("words").alias(f"{name}_words"))
+    side = lambda name: candidates.select(F.col("h").alias(name), F.col("at").alias(f"{name}_at"), F.col("words").alias(f"{name}_words"))
     found = pairs.join(side("a"), "a").join(side("b"), "b").where(_within_one_edit(F.col("a_words"), F.col("b_words")))
     return found.select(F.when(F.col("a_at") < F.col("b_at"), F.col("b")).otherwise(F.col("a")).alias("h")).distinct()
 

@@ -87,12 +87,12 @@ def _measure(texts: pd.Series) -> pd.DataFrame:
 
 def _rules(s: str) -> list:
     """The votes, as columns over the signals struct ``s``."""
-    get = lambda name: F.col(f"{s}.{name}")
-    per_word = lambda name: get(name) / F.greatest(get("n_words"), F.lit(1))
+    get = lambda name: F.col(f"{s}.{name}")
+    per_word = lambda name: get(name) / F.greatest(get("n_words"), F.lit(1))
     capitals = get("n_upper") / F.greatest(get("n_upper") + get("n_lower"), F.lit(1))
     length = per_word("word_chars")
-    low = lambda test: F.when(test, LOW).otherwise(0)
-    high = lambda test: F.when(test, HIGH).otherwise(0)
+    low = lambda test: F.when(test, LOW).otherwise(0)
+    high = lambda test: F.when(test, HIGH).otherwise(0)
     return [
         low(per_word("n_symbols") > 0.2),
         low(capitals > 0.5),

@@ -57,7 +57,7 @@ class Boundaries:
         places = (ends >> width) + np.arange(n)
         unary = np.zeros(int(places[-1]) + 1 if n else 0, np.uint8)
         unary[places] = 1
-        pack = lambda bits: np.packbits(bits.astype(np.uint8).ravel(), bitorder="little").tobytes()
+        pack = lambda bits: np.packbits(bits.astype(np.uint8).ravel(), bitorder="little").tobytes()
         return cls(n, width, pack(low), pack(unary), places[::SELECT_EVERY].astype("<u4").tobytes())
 
     def all(self) -> np.ndarray:

@@ -52,7 +52,7 @@ def fit_ftrl(examples: Iterable[tuple[np.ndarray, int]], epochs: int = EPOCHS) -
     def weights(at: np.ndarray | slice) -> np.ndarray:
         return -np.sign(z[at]) * np.maximum(np.abs(z[at]) - L1, 0) / ((BETA + np.sqrt(n[at])) / ALPHA + L2)
 
-    bias = lambda: -z[-1] / ((BETA + np.sqrt(n[-1])) / ALPHA)
+    bias = lambda: -z[-1] / ((BETA + np.sqrt(n[-1])) / ALPHA)
     for _ in range(epochs):
         for at, label in examples:
             w = weights(at)
