@@ -61,25 +61,32 @@ def tier_transition_matrix(applications: DataFrame, accounts: DataFrame, bands:
     return counted.withColumn("transition_pct", pct_half_up(F.col("transitions"), leaving))
 
 
-def pd_backtest(
-    accounts: DataFrame, applications: DataFrame, bands: DataFrame, snapshots: DataFrame,
-    months: int = 12, pd_by_tier: dict[str, str] | None = None,
-) -> DataFrame:
-    """Each tier's assigned probability of default beside the share of its accounts that defaulted.
-
-    An account belongs to the tier of its applicant's last banded application up
-    to the day it opened. It defaults if it is 90 or more days past due within
-    ``months`` of its first snapshot; accounts that start so are left out.
-    """
+def tier_at_opening(accounts: DataFrame, applications: DataFrame, bands: DataFrame) -> DataFrame:
+    """``account_id, risk_tier``: the tier of the applicant's last banded application up to the day the account opened."""
     rows, before = _sequence(applications, accounts, bands, account_first=False)
     tiered = rows.select("account_id", "opened", F.get(F.last("tiers", ignorenulls=True).over(before), F.lit(0)).alias("risk_tier"))
-    tiered = tiered.where((F.col("opened") == 1) & F.col("risk_tier").isNotNull())
+    return tiered.where((F.col("opened") == 1) & F.col("risk_tier").isNotNull()).drop("opened")
+
+
+def defaulted_within(snapshots: DataFrame, months: int = 12) -> DataFrame:
+    """``account_id, defaulted``: whether an account is 90 or more days past due within ``months`` of its first snapshot.
+
+    Accounts that start so are left out.
+    """
     late = F.when(F.col("delinquency_status") == "90+", F.col("snapshot_date"))
     seen = resolve_snapshot_restatements(snapshots).groupBy("account_id").agg(
         F.min("snapshot_date").alias("first"), F.min(late).alias("late"))
-    outcome = seen.where(F.col("late").isNull() | (F.col("late") > F.col("first"))).select(
+    return seen.where(F.col("late").isNull() | (F.col("late") > F.col("first"))).select(
         "account_id", F.coalesce(F.col("late") <= F.add_months("first", months), F.lit(False)).alias("defaulted"))
-    counted = tiered.join(outcome, "account_id").groupBy("risk_tier").agg(
+
+
+def pd_backtest(
+    accounts: DataFrame, applications: DataFrame, bands: DataFrame, snapshots: DataFrame,
+    months: int = 12, pd_by_tier: dict[str, str] | None = None,
+) -> DataFrame:
+    """Each tier's assigned probability of default beside the share of its accounts that defaulted."""
+    tiered = tier_at_opening(accounts, applications, bands)
+    counted = tiered.join(defaulted_within(snapshots, months), "account_id").groupBy("risk_tier").agg(
         F.count(F.lit(1)).alias("accounts"), F.count_if("defaulted").alias("observed_defaults"))
     rate = pd_for_tier(F.col("risk_tier"), pd_by_tier)
     return counted.select(

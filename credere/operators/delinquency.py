@@ -208,6 +208,24 @@ def delinquency_episodes(snapshots: DataFrame) -> DataFrame:
     ).where(F.col("months_reported") > 0).drop("cured_before")
 
 
+def early_delinquency_alert(accounts: DataFrame, snapshots: DataFrame, months: int = 6) -> DataFrame:
+    """Accounts that moved from Current to 30 days past due within ``months`` of opening, at their first such move.
+
+    The move must be between an account's consecutive snapshots, however far
+    apart; a first snapshot that is already late is none. An account has one row
+    a date here, so none is too large for a task.
+    """
+    resolved = resolve_snapshot_restatements(snapshots.where(F.col("account_id").isNotNull()))
+    prior = F.lag("delinquency_status").over(Window.partitionBy("account_id").orderBy("snapshot_date"))
+    moves = resolved.withColumn("prior", prior).where((F.col("prior") == "Current") & (F.col("delinquency_status") == "30"))
+    on_book = months_between_months(F.col("snapshot_date"), F.col("origination_date"))
+    early = moves.join(accounts.select("account_id", "origination_date"), "account_id").withColumn("months_on_book", on_book).where(
+        F.col("months_on_book").between(0, months))
+    move = F.struct(F.col("snapshot_date").alias("alert_date"), "months_on_book", "days_past_due", "balance")
+    return early.groupBy("account_id", "origination_date").agg(F.min_by(move, "snapshot_date").alias("move")).select(
+        "account_id", "origination_date", "move.*")
+
+
 def roll_rate_projection(snapshots: DataFrame, horizon: int = 6) -> DataFrame:
     """Project the status mix ``horizon`` months ahead by repeatedly applying the observed roll rates.
 

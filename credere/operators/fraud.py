@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from credere.functions.numeric import pct_half_up, ratio_half_up
+from credere.functions.text import category_key
 from credere.functions.windows import DEFAULT_CHUNK_ROWS, DEFAULT_MAX_ROWS_PER_KEY, skewed_ordered_window
 from credere.sources.schema import CARD_TRANSACTIONS
 
@@ -128,3 +129,19 @@ def fraud_detector_evaluation(transactions: DataFrame, preceding: int = 30, k: i
         F.when(tp + fp > 0, tp.cast("double") / (tp + fp)).alias("precision"),
         F.when(tp + fn > 0, tp.cast("double") / (tp + fn)).alias("recall"),
     )
+
+
+def merchant_category_fraud_rate(transactions: DataFrame, preceding: int = 30, k: int = 3) -> DataFrame:
+    """Per normalised merchant category: confirmed fraud, its rate, and how many anomaly alerts were confirmed.
+
+    Transactions without a fraud label count towards their account's usual amounts but not in the report.
+    """
+    scored = rolling_anomalies(transactions, preceding, k).where(F.col("fraud_flag").isNotNull())
+    alert = F.col("anomaly_flag") == 1
+    counted = scored.groupBy(category_key(F.col("merchant_category")).alias("category")).agg(
+        F.count(F.lit(1)).alias("labelled_transactions"), F.count_if("fraud_flag").alias("confirmed_fraud"),
+        F.count_if(alert).alias("alerts"), F.count_if(alert & F.col("fraud_flag")).alias("confirmed_alerts"))
+    return counted.select(
+        "category", "labelled_transactions", "confirmed_fraud",
+        pct_half_up(F.col("confirmed_fraud"), F.col("labelled_transactions"), 4, 7).alias("fraud_rate_pct"),
+        "alerts", "confirmed_alerts", pct_half_up(F.col("confirmed_alerts"), F.col("alerts")).alias("alert_precision_pct"))

@@ -128,6 +128,21 @@ def exposure_by_tier(accounts: DataFrame, applications: DataFrame, bands: DataFr
     )
 
 
+def exposure_at_default_projection(accounts: DataFrame, applications: DataFrame, bands: DataFrame, ccf: str = "0.75") -> DataFrame:
+    """Balance per tier plus the share ``ccf`` of the unused limit, which borrowers tend to draw before they default.
+
+    Accounts count once for each application, as in ``exposure_by_tier``; those without a balance add no amounts.
+    """
+    joined = accounts_by_tier(accounts.select("applicant_id", "current_balance", "credit_limit"), applications, bands)
+    unused = F.greatest(F.coalesce(F.col("credit_limit") - F.col("current_balance"), F.lit(0)), F.lit(0))
+    sums = joined.withColumn("unused", F.when(F.col("current_balance").isNotNull(), unused)).groupBy("risk_tier").agg(
+        F.sum("n_applications").alias("account_count"),
+        _weighted_sum("current_balance").cast(T.DecimalType(24, 2)).alias("drawn_balance"),
+        _weighted_sum("unused").cast(T.DecimalType(24, 2)).alias("unused_limit"))
+    projected = F.col("drawn_balance") + F.col("unused_limit") * F.lit(Decimal(ccf))
+    return sums.withColumn("projected_ead", F.round(projected, 2).cast(T.DecimalType(24, 2)))
+
+
 def utilization_by_tier(accounts: DataFrame, applications: DataFrame, bands: DataFrame) -> DataFrame:
     """Mean stored utilization and balance-weighted utilization (sum balance / sum limit) per tier."""
     joined = accounts_by_tier(

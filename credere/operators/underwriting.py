@@ -330,3 +330,12 @@ def score_mix_drift(applications: DataFrame, bands: DataFrame, baseline_months:
         now, then = share(F.col(f"in_{i}"), F.col("applications")), share(base[f"in_{i}"], base["applications"])
         drift = drift + (now - then) * F.ln(now / then)
     return monthly.select("month", "applications", drift.alias("drift"), first.alias("baseline")).where(~F.col("baseline")).drop("baseline")
+
+
+def expired_applicants(applications: DataFrame, accounts: DataFrame, retention_months: int) -> DataFrame:
+    """Applicants without an account whose last application is over ``retention_months`` older than the newest of all."""
+    newest = applications.select(F.max("application_date")).scalar()
+    last = applications.where(F.col("applicant_id").isNotNull()).groupBy("applicant_id").agg(
+        F.max("application_date").alias("last_application_date"), F.count(F.lit(1)).alias("deleted_applications"))
+    return last.where(F.col("last_application_date") < F.add_months(newest, -retention_months)).join(
+        accounts.select("applicant_id"), "applicant_id", "left_anti")

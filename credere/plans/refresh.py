@@ -1,4 +1,4 @@
-"""Jobs that keep a stored portfolio: refreshing it from a delivery, and removing old versions.
+"""Jobs that keep a stored portfolio: refreshing it from a delivery, linking its accounts, and removing what is no longer kept.
 
 A delivery is screened table by table, parents first, against what is already
 stored. So a row falls when the row that it refers to has fallen, and the
@@ -7,10 +7,13 @@ stored tables are consistent among themselves.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credere.operators import delinquency as D
+from credere.operators import outcomes as O
 from credere.operators import quality as Q
 from credere.operators import underwriting as U
 from credere.plans.loads import accepted_rows, reports_of, store_reports
@@ -20,6 +23,8 @@ from credere.sources.tables import new_store, read_raw, read_table, table_path
 
 #: Versions that stay readable when older ones are removed.
 DEFAULT_KEEP = 3
+#: Months after which the data of applicants who never became customers is deleted.
+DEFAULT_RETENTION_MONTHS = 25
 
 
 def refresh_portfolio_into(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
@@ -79,3 +84,48 @@ def expire_table_versions_into(spark: SparkSession, root: str, store: TableStore
 
 def expire_table_versions(spark: SparkSession, root: str) -> DataFrame:
     return expire_table_versions_into(spark, root, TableStore(spark, new_store(spark, "expire")))
+
+
+def link_accounts_to_applications_into(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
+    """Store, as ``account_applications``, the application that each account was opened from."""
+    links = O.link_accounts_to_applications(read_table(spark, root, "accounts"), read_table(spark, root, "applications"))
+    store.replace("account_applications", links)
+    return store.read("account_applications")
+
+
+def link_accounts_to_applications(spark: SparkSession, root: str) -> DataFrame:
+    return link_accounts_to_applications_into(spark, root, TableStore(spark, new_store(spark, "links")))
+
+
+def purge_expired_applicants_into(
+    spark: SparkSession, root: str, store: TableStore, retention_months: int = DEFAULT_RETENTION_MONTHS,
+) -> DataFrame:
+    """Delete applicants who never became customers, with their applications, once all of these are old enough.
+
+    Tables that the store lacks are first copied from ``root``, whose files stay
+    as they are. The list of deleted applicants is stored as ``purged_applicants``.
+    Earlier versions of both tables go too. Those that another run wrote can't be
+    deleted from here, so a warning names their folders.
+    """
+    if retention_months < 1:
+        raise ValueError("applicants are kept for at least one month")
+    for name in ("applicants", "applications"):
+        if not store.exists(name):
+            store.replace(name, read_table(spark, root, name))
+    people, applications = (store.read(name, SCHEMAS[name]) for name in ("applicants", "applications"))
+    expired = U.expired_applicants(applications, read_table(spark, root, "accounts"), retention_months)
+    store.replace("purged_applicants", expired)
+    purged = store.read("purged_applicants")
+
+    left = []
+    for name, table in (("applicants", people), ("applications", applications)):
+        store.replace(name, table.join(purged.select("applicant_id"), "applicant_id", "left_anti").select(*table.columns))
+        store.expire(name, 1)
+        left += store.unneeded(name, 1)
+    if left:
+        warnings.warn(f"deleted applicants may remain in folders written by earlier runs: {', '.join(left)}", stacklevel=2)
+    return purged
+
+
+def purge_expired_applicants(spark: SparkSession, root: str) -> DataFrame:
+    return purge_expired_applicants_into(spark, root, TableStore(spark, new_store(spark, "purge")))

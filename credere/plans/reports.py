@@ -14,6 +14,7 @@ from credere.operators import borrowers as B
 from credere.operators import delinquency as D
 from credere.operators import fraud as FR
 from credere.operators import losses as L
+from credere.operators import outcomes as O
 from credere.operators import quality as Q
 from credere.operators import risk as R
 from credere.operators import transactions as TX
@@ -301,3 +302,37 @@ def pd_backtest(spark: SparkSession, root: str) -> DataFrame:
 def applicant_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     tables = _t(spark, root, "applicants", "applications", "accounts", "account_snapshots", "card_transactions", "fico_bands")
     return B.applicant_risk_profile(*tables)
+
+
+def lifetime_default_curve(spark: SparkSession, root: str) -> DataFrame:
+    accounts, apps, bands, snaps = _t(spark, root, "accounts", "applications", "fico_bands", "account_snapshots")
+    return O.lifetime_default_curve(accounts, apps, bands, snaps)
+
+
+def underwriting_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return O.underwriting_outcomes(*_t(spark, root, "applications", "accounts", "account_snapshots", "card_transactions"))
+
+
+def policy_cutoff_tradeoff(spark: SparkSession, root: str) -> DataFrame:
+    return O.policy_cutoff_tradeoff(*_t(spark, root, "applications", "accounts", "account_snapshots"))
+
+
+def recalibrate_score_bands(spark: SparkSession, root: str) -> DataFrame:
+    return O.recalibrate_score_bands(*_t(spark, root, "applications", "accounts", "account_snapshots"))
+
+
+# ---------------------------------------------------------------- early warnings
+
+def early_delinquency_alert(spark: SparkSession, root: str) -> DataFrame:
+    accounts, snaps = _t(spark, root, "accounts", "account_snapshots")
+    return D.early_delinquency_alert(accounts, snaps)
+
+
+def merchant_category_fraud_rate(spark: SparkSession, root: str) -> DataFrame:
+    (tx,) = _t(spark, root, "card_transactions")
+    return FR.merchant_category_fraud_rate(tx)
+
+
+def exposure_at_default_projection(spark: SparkSession, root: str) -> DataFrame:
+    accounts, apps, bands = _t(spark, root, "accounts", "applications", "fico_bands")
+    return R.exposure_at_default_projection(accounts, apps, bands)
