@@ -53,8 +53,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Training sequences of bounded length, one row for each piece of a document."""
-    return packing.pack_documents(read(spark, root, "documents"))
+    """Training sequences of bounded length, one row for each piece of a document; near-duplicates never share one."""
+    docs = near_dedup.with_classes(read(spark, root, "documents").select("doc_id", "source", "text"))
+    return packing.pack_documents(docs, cluster="class_key")
 
 
 def token_file_index(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ the shared lines are deleted.
 Sharing alone can't tell an article's own text from a template: articles quote each
 other, and menus or adverts may differ on every page. So markup decides where it speaks:
 lines inside an article element stay even when shared, and elements that are menus,
-adverts and the like by name or class go even when they are unique. A neighbour that
-shares nearly everything is a copy of the page, not a sibling, and deletes nothing.
+adverts and the like by name or class go even when they are unique. A copy of the page
+would delete the page's own text, so the nearest page that isn't one is taken: pages are
+copies if they share most of what is left without the lines found nearly everywhere on the host.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import html
 import os
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
@@ -34,13 +35,18 @@ from credere.llm.common import saved, unused
 HIDDEN = {"script", "style", "head", "noscript", "template", "svg", "iframe", "object", "canvas", "title"}
 #: Elements around the article.
 AROUND = {"nav", "header", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
-#: Words in a class, id or role that name what is around the article.
+#: Words that name what is around the article, in a class, id or role.
 NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
     "consent", "disqus", "footer", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "pager", "pagination", "popup", "promo", "related", "search", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Words that may stand beside them in one name. Any other word makes it a name of something else, as in share-price.
+PLACES = {
+    "bar", "bottom", "box", "container", "global", "left", "links", "list", "primary", "reader", "right", "secondary", "site",
+    "slot", "top", "user", "wrapper",
+}
 #: Elements that begin and end a block of text.
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
@@ -48,16 +54,29 @@ BLOCKS = {
     "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: A neighbour with this share of a page's lines is a copy of the page.
-COPY_SHARE = 0.8
+#: Lines on more than this share of a host's different pages are found nearly everywhere.
+EVERYWHERE = 2 / 3
+#: A page with this share of another's remaining lines is a copy of it.
+COPY_SHARE = 0.5
 #: Pages compared in one group; one more on either side is lent by the neighbouring groups.
 GROUP_PAGES = 1000
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _SPACE = re.compile(r"\s+")
 
 
+def names_surroundings(attributes: str) -> bool:
+    """Whether a class, id or role among a tag's attributes names something around the article."""
+    for attribute in _ATTRIBUTE.finditer(attributes):
+        if attribute[2] and attribute[1].lower() in ("class", "id", "role"):
+            for name in attribute[2].strip("\"'").lower().split():
+                words = {w for w in re.split(r"[^a-z]+", name) if len(w) > 1}
+                if words & NAMES and words <= NAMES | PLACES:
+                    return True
+    return False
+
+
 def blocks_of(page: str | None) -> list[tuple[str, bool, bool]]:
     """Text blocks of a page in order: text, whether an article or main element holds it, and whether
     markup says that it is around the article."""
@@ -102,8 +121,7 @@ def blocks_of(page: str | None) -> list[tuple[str, bool, bool]]:
                 if depth == 0:
                     close()
                     around = 0
-        elif not ends and (name in AROUND or any(
-            NAMES.intersection(re.split(r"[^a-z]+", m[1].lower())) for m in _NAMED.finditer(tag[3])) and name not in ("html", "body", "article", "main")):
+        elif not ends and (name in AROUND or name not in ("html", "body", "article", "main") and names_surroundings(tag[3])):
             close()
             around, closer, depth = 1, name, 1
     parts.append(page[at:])
@@ -134,16 +152,38 @@ def common_lines(a: Sequence, b: Sequence) -> list[int]:
     return found[::-1]
 
 
-def _template_lines(pages: pd.DataFrame) -> list[list[int]]:
-    """For each page, in URL order, the lines that it shares with its nearest neighbour."""
-    rows = list(zip(pages["host"], pages["path"], map(list, pages["lines"])))
-    found = []
-    for i, (host, path, lines) in enumerate(rows):
-        near = [rows[j] for j in (i - 1, i + 1) if 0 <= j < len(rows) and rows[j][0] == host]
-        near.sort(key=lambda x: -len(os.path.commonprefix([path, x[1]])))
-        shared = (common_lines(lines, x[2]) for x in near)
-        found.append(next((s for s in shared if len(s) < COPY_SHARE * len(lines)), []))
-    return found
+def template_lines(pages: Sequence[Sequence], paths: Sequence[str]) -> list[list[int]]:
+    """For each page of one host, in URL order, the lines that it shares with the nearest page that isn't a copy of it.
+
+    ``pages`` are lists of lines. Of the pages before and after, the one with the
+    longer common path is nearer. On a host of two different pages all that they
+    share is template; where all pages are equal, nothing is.
+    """
+    different = set(map(tuple, pages))
+    spread = Counter(line for page in different for line in set(page))
+    own = [{line for line in page if spread[line] <= EVERYWHERE * len(different)} for page in pages]
+
+    def copies(i: int, j: int) -> bool:
+        return pages[i] == pages[j] or len(own[i] & own[j]) > COPY_SHARE * min(len(own[i]), len(own[j]))
+
+    def nearest(order: Sequence[int]) -> dict[int, int | None]:
+        # What a copy has passed over is passed over here too, so long runs of copies are not walked again.
+        found: dict[int, int | None] = {}
+        last = None
+        for i in order:
+            other = last
+            while other is not None and copies(i, other):
+                other = found[other]
+            found[i], last = other, i
+        return found
+
+    before, after = nearest(range(len(pages))), nearest(range(len(pages) - 1, -1, -1))
+    shared = []
+    for i, page in enumerate(pages):
+        near = [j for j in (before[i], after[i]) if j is not None]
+        near.sort(key=lambda j: -len(os.path.commonprefix([paths[i], paths[j]])))
+        shared.append(common_lines(page, pages[near[0]]) if near else [])
+    return shared
 
 
 def _outline(pages: pd.DataFrame) -> pd.DataFrame:
@@ -172,7 +212,7 @@ def _main_text(pages: pd.DataFrame) -> pd.Series:
 
 def shared_lines(pages: DataFrame) -> DataFrame:
     """``key`` and ``shared`` (line numbers) of the pages that share lines with a neighbour. ``pages`` has
-    ``key``, ``url`` and ``html``."""
+    ``key``, ``url`` and ``html``. A page amid ``GROUP_PAGES`` copies of itself shares none."""
     outline = pages.select("key", F.pandas_udf(_outline, "host string, path string, lines array<long>")(F.struct("url", "html")).alias("o")).select("key", "o.*")
     ordered = saved(outline.repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key").select(
         "*", F.monotonically_increasing_id().alias("id")))
@@ -188,7 +228,8 @@ def shared_lines(pages: DataFrame) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
-        rows["shared"] = _template_lines(rows)
+        hosts = [template_lines([x.tolist() for x in part["lines"]], part["path"].tolist()) for _, part in rows.groupby("host", sort=False)]
+        rows["shared"] = [lines for host in hosts for lines in host]
         return rows.loc[(rows["own"] == rows["group"]) & (rows["shared"].str.len() > 0), ["key", "shared"]]
 
     return dealt.groupBy("group").applyInPandas(compare, "key long, shared array<int>").dropDuplicates(["key"])

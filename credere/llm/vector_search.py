@@ -7,7 +7,8 @@ bound, and with the two lengths it bounds their inner product from above. A quer
 takes its candidates in the order of this bound and stops at the first whose bound
 is below its k-th best score so far. Nothing that could enter the result is skipped.
 
-Queries go to the tasks in blocks of bounded size; the vectors stay where they are.
+Queries go to the tasks in blocks of bounded size, one block after the other; the vectors
+stay where they are.
 """
 
 from __future__ import annotations
@@ -158,8 +159,9 @@ def top_inner_products(
 
         return stored.mapInPandas(run, FOUND)
 
+    # Each block's result is stored before the next block is read, so one block at a time is in memory.
     parts = [
-        search(queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).toPandas()) for b in range(blocks)
+        saved(search(queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).toPandas())) for b in range(blocks)
     ]
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = reduce(DataFrame.union, parts).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
