@@ -153,6 +153,32 @@ def test_near_duplicates_far_from_the_first_centre_are_linked(spark):
     assert {tuple(r) for r in found.collect()} == {(f"{g}0", f"{g}5") for g in range(1, 8)}
 
 
+def test_similar_texts_linked_to_different_centres_share_a_class(spark, monkeypatch):
+    # Made-up shingle sets: neighbours in the row are 0.9 alike, and only every fifth is linked to a centre so far.
+    sets = {bytes([n]): list(range(5 * n, 5 * n + 95)) for n in range(40)}
+    rows = spark.createDataFrame(list(sets.items()), "node binary, shingles array<long>")
+    shared = rows.select(F.lit(1).cast("long").alias("band"), "node")
+    centres = spark.createDataFrame([(1, bytes([39]))], "band long, b binary")
+    classes = spark.createDataFrame([(bytes([n]), bytes([n % 5])) for n in range(0, 39) if n % 5 < 2], "node binary, component binary")
+    named = {r.node: r.component for r in classes.collect()}
+    alike = {(a, b) for a in sets for b in sets if a < b < bytes([39]) and named.get(a, a) != named.get(b, b)
+             and len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
+    for block in (1000, 7):
+        monkeypatch.setattr(near_dedup, "BLOCK", block)
+        found = near_dedup._links_between_classes(shared, centres, classes, rows).collect()
+        assert len(alike) > 60 and {(bytes(r.a), bytes(r.b)) for r in found} == alike
+
+
+def test_every_similar_pair_of_form_pages_shares_a_class(spark):
+    draw, form = random.Random(8), prose(800, 150)
+    texts = [" ".join(w if i % 16 else f"field{draw.randrange(3)}" for i, w in enumerate(form)) for _ in range(400)]
+    sets = [set(near_dedup.shingles(x, near_dedup._WordHashes())[0].tolist()) for x in texts]
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    classes = {r.doc_id: r.class_id for r in found}
+    similar = [(i, j) for i in range(len(texts)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert len(similar) > 100 and [(i, j) for i, j in similar if classes[i] != classes[j]] == []
+
+
 def test_prob_minhash_estimates_weighted_similarity():
     a, b = {1: 3.0, 2: 1.0, 3: 2.0}, {1: 3.0, 2: 2.0, 4: 1.0}
     exact = sum(1 / sum(max(a.get(j, 0) / a[i], b.get(j, 0) / b[i]) for j in a | b) for i in a.keys() & b)
