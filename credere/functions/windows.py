@@ -21,6 +21,7 @@ key falls.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,8 @@ from credere.functions.joins import broadcast_if_small
 
 DEFAULT_MAX_ROWS_PER_KEY = 1_000_000
 DEFAULT_CHUNK_ROWS = 250_000
+#: Rows that a task sorts or groups at a time, on average.
+ROWS_PER_TASK = 500_000
 
 # compute(df, partition_cols, order_cols) -> df with the window columns added;
 # it builds Window.partitionBy(*partition_cols).orderBy(*order_cols) itself.
@@ -44,6 +47,13 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` partitioned on ``keys``, with more tasks than usual if ``rows`` rows need them, so that a task's memory has a bound."""
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if tasks > usual else df.repartition(*keys)
+
+
 def skewed_ordered_window(
     df: DataFrame,
     key: str,
@@ -71,12 +81,13 @@ def skewed_ordered_window(
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
     hot_keys = counts.where(F.col("__rows") > max_rows_per_key).select(key)
     # At most rows / max_rows_per_key keys can be hot, so this list is bounded.
-    if hot_keys.limit(1).count() == 0:
-        return compute(prepare(df.repartition(key)), [F.col(key)], list(order))
+    rows, most = (x or 0 for x in counts.agg(F.sum("__rows"), F.max("__rows")).first())
+    if most <= max_rows_per_key:
+        return compute(prepare(spread(df, rows, key)), [F.col(key)], list(order))
     hot = broadcast_if_small(hot_keys)
 
     cold = df.join(hot, _null_safe_on(df, hot, [key]), "left_anti")
-    cold = prepare(cold.repartition(key))
+    cold = prepare(spread(cold, rows, key))
     cold_out = compute(cold, [F.col(key)], list(order))
 
     hot_rows = prepare(df.join(hot, _null_safe_on(df, hot, [key]), "left_semi"))

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from credere.functions.joins import broadcast_if_small
+from credere.functions.windows import spread
 from credere.operators import fraud as FR
 from credere.operators import transactions as TX
 from credere.sources.schema import CARD_TRANSACTIONS
@@ -133,7 +135,8 @@ def score_transactions(spark: SparkSession, root: str, store: TableStore, checkp
 
     def process(batch: DataFrame, epoch: int) -> None:
         segment = f"epoch-{epoch:012d}"
-        store.write_segment("history", segment, FR.dedupe_transactions(batch.select(*TX_COLUMNS)))
+        arrived = spread(batch.select(*TX_COLUMNS), batch.count(), *TX_COLUMNS)
+        store.write_segment("history", segment, FR.dedupe_transactions(arrived))
         history = store.read_segments("history", history_schema)
         touched = spark.read.schema(history_schema).parquet(
             store.segment_path("history", segment)
@@ -157,13 +160,12 @@ def current_scores(store: TableStore) -> DataFrame:
         ]
     )
     scores = store.read_segments("scores", schema)
-    latest = scores.groupBy(*TX_COLUMNS).agg(
-        F.max_by(F.struct(*SCORE_COLUMNS), F.col("epoch")).alias("__s")
-    )
-    return latest.select(
-        "transaction_id", "account_id", "transaction_date", "amount",
-        *[F.col("__s")[c].alias(c) for c in SCORE_COLUMNS],
-    )
+    if len(store.segments("scores")) > 1:
+        # A batch scores all rows of an account or none, so an account's latest batch has its current scores.
+        latest = broadcast_if_small(scores.groupBy("account_id").agg(F.max("epoch").alias("epoch")))
+        scores = scores.join(
+            latest, scores["account_id"].eqNullSafe(latest["account_id"]) & (scores["epoch"] == latest["epoch"]), "left_semi")
+    return scores.select("transaction_id", "account_id", "transaction_date", "amount", *SCORE_COLUMNS)
 
 
 def stream_fraud_scoring(spark: SparkSession, root: str) -> DataFrame:
