@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from credere.functions.joins import broadcast_if_small
+from credere.functions.windows import DEFAULT_MAX_ROWS_PER_KEY, spread
 from credere.sources.schema import (
     FOREIGN_KEYS,
     PRIMARY_KEYS,
@@ -109,16 +110,22 @@ def check_domains(raw_tables: dict[str, DataFrame]) -> DataFrame:
 QUARANTINED_TABLES = ("applicants", "applications", "accounts", "account_snapshots", "card_transactions")
 
 
-def mark_repeated_keys(df: DataFrame, key: str) -> DataFrame:
+def mark_repeated_keys(df: DataFrame, key: str, max_rows_per_key: int = DEFAULT_MAX_ROWS_PER_KEY) -> DataFrame:
     """Add ``__repeated``: true on all but one row of each non-null key held by several rows.
 
-    Rows are spread over ``KEY_SALTS`` groups per key by a hash of the whole
+    Rows fall into ``KEY_SALTS`` groups per key by a hash of the whole
     row (exact copies stay together); the kept row is the first, in column
-    order, of the key's lowest salt group.
+    order, of the key's lowest salt group. Only if some key has very many rows
+    are its groups spread over tasks, which moves the table twice.
     """
     cols = df.columns
     salt = F.pmod(F.hash(*[F.col(c) for c in cols]), F.lit(KEY_SALTS))
     salted = df.withColumn("__salt", salt)
+    rows, most = (x or 0 for x in df.groupBy(key).agg(F.count("*").alias("n")).agg(F.sum("n"), F.max("n")).first())
+    if most <= max_rows_per_key:
+        in_order = Window.partitionBy(key).orderBy("__salt", *[F.col(c).asc_nulls_first() for c in cols])
+        repeated = F.col(key).isNotNull() & (F.row_number().over(in_order) > 1)
+        return spread(salted, rows, key).withColumn("__repeated", repeated).drop("__salt")
     first_salt = salted.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("__salt").alias("__first_salt"))
     w = Window.partitionBy(key, "__salt").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
     ranked = salted.withColumn("__rn", F.row_number().over(w))
