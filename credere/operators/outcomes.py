@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credere.functions.numeric import pct_half_up
+from credere.functions.windows import spread
 from credere.operators.borrowers import defaulted_within, tier_at_opening
 from credere.operators.delinquency import STATUS_ORDER, months_between_months, resolve_snapshot_restatements, status_rank
 from credere.operators.fraud import dedupe_transactions
@@ -105,12 +106,15 @@ def underwriting_outcomes(
 
     arrived = F.floor(F.unix_seconds("ingested_at") / 86400)
     known_on = F.greatest(_day("transaction_date"), arrived).alias("day")
-    spent = dedupe_transactions(transactions).where(F.col("amount") > 0).groupBy(
-        "account_id", (_day("transaction_date") + spend_days).alias("last"), known_on).agg(F.sum("amount").cast(SUM).alias("spend"))
-    spent = spent.join(held, "account_id").withColumn("day", F.greatest("day", "opened_on")).where(F.col("day") < F.col("last"))
+    # Equal rows and a day's spending are together after one shuffle, which a busy account doesn't unbalance.
+    rows = transactions.count()
+    spent = dedupe_transactions(spread(transactions, rows, "account_id", "transaction_date")).where(F.col("amount") > 0).groupBy(
+        "account_id", "transaction_date", known_on).agg(F.sum("amount").cast(SUM).alias("spend")).select(
+        "account_id", "day", "spend", (_day("transaction_date") + spend_days).alias("last"))
+    spent = spread(spent, rows, "account_id").join(held, "account_id").withColumn("day", F.greatest("day", "opened_on")).where(F.col("day") < F.col("last"))
     spent = spent.select("applicant_id", F.explode(F.array(
         F.struct("day", "spend"), F.struct(F.col("last").alias("day"), (-F.col("spend")).cast(SUM).alias("spend")))).alias("change"))
-    spent = spent.select("applicant_id", "change.*").groupBy("applicant_id", "day").agg(F.sum("spend").cast(SUM).alias("spend"))
+    spent = spread(spent.select("applicant_id", "change.*"), 2 * rows, "applicant_id", "day").groupBy("applicant_id", "day").agg(F.sum("spend").cast(SUM).alias("spend"))
 
     own = ["application_id", "applicant_id", "application_date", "requested_amount", "fico_score", "income", "dti_ratio"]
     applied = applications.select(*own, _day("application_date").alias("day"), F.lit(1).alias("application"))
@@ -119,16 +123,16 @@ def underwriting_outcomes(
     for other in (opened, reported, current, spent):
         events = events.unionByName(other, allowMissingColumns=True)
     earlier = Window.partitionBy("applicant_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    history = events.select(
+    history = spread(events, 2 * rows, "applicant_id").select(
         *own, "application", F.count("application").over(earlier).alias("earlier_applications"),
         F.count("account").over(earlier).alias("earlier_accounts"), F.max("status").over(earlier).alias("status"),
         F.sum("spend").over(earlier).alias("spend")).where(F.col("application") == 1)
     unknown = applied.where(~known).select(*own, F.lit(0).alias("earlier_applications"), F.lit(0).alias("earlier_accounts"))
-    rows = history.unionByName(unknown, allowMissingColumns=True)
+    described = history.unionByName(unknown, allowMissingColumns=True)
 
     became = application_defaults(applications, accounts, snapshots, months).select("application_id", "account_id", "defaulted")
     labels = F.array(*map(F.lit, STATUS_ORDER))
-    return rows.join(became, "application_id").select(
+    return described.join(became, "application_id").select(
         *own, "earlier_applications", "earlier_accounts", F.get(labels, F.col("status")).alias("worst_status"),
         F.coalesce("spend", F.lit(0)).cast(SUM).alias("recent_spend"), "account_id", "defaulted")
 
