@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from credere.llm import (
     jobs, language_model, line_dedup, main_text, mixing, near_dedup, packing, quality, token_files, toxicity, vector_search,
 )
@@ -179,6 +180,16 @@ def test_every_similar_pair_of_form_pages_shares_a_class(spark):
     assert len(similar) > 100 and [(i, j) for i, j in similar if classes[i] != classes[j]] == []
 
 
+def test_no_two_documents_left_are_similar(spark):
+    draw, form = random.Random(9), prose(801, 150)
+    texts = [" ".join(w if i % 16 else f"field{draw.randrange(3)}" for i, w in enumerate(form)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = [r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    sets = [set(near_dedup.shingles(x, near_dedup._WordHashes())[0].tolist()) for x in kept]
+    similar = [(i, j) for i in range(len(kept)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert 0 < len(kept) < len(texts) and similar == []
+
+
 def test_prob_minhash_estimates_weighted_similarity():
     a, b = {1: 3.0, 2: 1.0, 3: 2.0}, {1: 3.0, 2: 2.0, 4: 1.0}
     exact = sum(1 / sum(max(a.get(j, 0) / a[i], b.get(j, 0) / b[i]) for j in a | b) for i in a.keys() & b)
