@@ -180,6 +180,32 @@ def test_every_similar_pair_of_form_pages_shares_a_class(spark):
     assert len(similar) > 100 and [(i, j) for i, j in similar if classes[i] != classes[j]] == []
 
 
+def test_texts_of_equal_shingles_share_a_class_however_often_these_repeat(spark):
+    parts = [(prose(810 + k, 60), prose(830 + k, 60)) for k in range(6)]
+    texts = [" ".join(x) for a, b in parts for x in (a * 400 + b, a + b * 400)]
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_first_shingles_lead_to_all_similar_texts(spark):
+    draw, texts = random.Random(11), ["one", "one two three four five six", "one two three four five six seven"]
+    for group in range(8):
+        base = prose(850 + group, 40 + 20 * group)
+        texts += [" ".join(w if draw.random() > 0.02 else f"edit{draw.randrange(100)}" for w in base) for _ in range(20)]
+    texts = list(dict.fromkeys(texts))
+    keys = [near_dedup.shingles(x, near_dedup._WordHashes())[0] for x in texts]
+    frequent = np.unique(np.concatenate(keys[3:60]))[::2]
+    members = spark.createDataFrame(
+        [(bytes([i]), i, len(k), near_dedup._packed(near_dedup.first_shingles(k, frequent)).tobytes()) for i, k in enumerate(keys)],
+        "node binary, number long, size int, first binary")
+    rows = spark.createDataFrame([(bytes([i]), x) for i, x in enumerate(texts)], "node binary, text string")
+    none = spark.createDataFrame([], "node binary, component binary")
+    found = {(r.a[0], r.b[0]) for r in near_dedup._links_without_bucket(members, none, rows).collect()}
+    sets = [set(k.tolist()) for k in keys]
+    similar = {(i, j) for j in range(len(sets)) for i in range(j) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert len(similar) > 100 and found == similar
+
+
 def test_no_two_documents_left_are_similar(spark):
     draw, form = random.Random(9), prose(801, 150)
     texts = [" ".join(w if i % 16 else f"field{draw.randrange(3)}" for i, w in enumerate(form)) for _ in range(400)]
