@@ -342,6 +342,11 @@ def test_language_model_learns_from_the_third_word_back(spark):
     assert sum(r.score for r in found) / sum(r.n_tokens for r in found) > -0.5
 
 
+def test_untrained_weights_are_stored_row_by_row():
+    rows = language_model.trainable(np.broadcast_to(np.zeros((1, 64), np.float16), (1000, 64)))
+    assert rows.strides == (256, 4) and rows.flags.writeable
+
+
 def test_language_model_table_follows_the_corpus_up_to_a_bound():
     small, medium, large, largest = (language_model.feature_bits(n) for n in (0, 10**7, 10**8, 10**12))
     assert small < medium < large == largest
