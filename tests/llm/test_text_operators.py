@@ -206,6 +206,15 @@ def test_first_shingles_lead_to_all_similar_texts(spark):
     assert len(similar) > 100 and found == similar
 
 
+def test_texts_with_a_common_part_are_told_apart_without_their_sets(spark, monkeypatch):
+    common = prose(870, 60)
+    texts = [" ".join(common + prose(871 + i, 140)) for i in range(4)]
+    compared, verified = [], near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, sets: compared.append(pairs.count()) or verified(pairs, sets))
+    found = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i for i in range(4)} and sum(compared) == 0
+
+
 def test_no_two_documents_left_are_similar(spark):
     draw, form = random.Random(9), prose(801, 150)
     texts = [" ".join(w if i % 16 else f"field{draw.randrange(3)}" for i, w in enumerate(form)) for _ in range(400)]
